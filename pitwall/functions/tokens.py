@@ -2,12 +2,12 @@
 
 from pyspark.sql import Column, functions as F
 
-# Characters a scripting runtime's str.strip() treats as white space:
-# ASCII controls \t \n \v \f \r, the separators \x1c-\x1f, space, \x85, no-break
-# space and the Unicode space separators.
-_EDGE_SPACE = r"[\s\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+"
+# White space as a general-purpose str.strip() sees it: \t \n \v \f \r, the
+# separators \x1c-\x1f, space, \x85, no-break space and the Unicode space separators.
+WHITESPACE_CLASS = r"[\s\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+_EDGE_SPACE = WHITESPACE_CLASS + "+"
 # Anything outside letters, digits, underscore and hyphen becomes one underscore per run.
-_UNSAFE_RUN = r"[^A-Za-z0-9_-]+"
+UNSAFE_RUN = r"[^A-Za-z0-9_-]+"
 
 
 def _col(c) -> Column:
@@ -23,10 +23,16 @@ def strip_whitespace(c) -> Column:
 def safe_token(c, fallback: str) -> Column:
     """File-system-safe token: strip white space, replace each run of unsafe
     characters with ``_``; NULL or empty gives ``fallback``.  Case is kept."""
-    token = F.regexp_replace(strip_whitespace(c), _UNSAFE_RUN, "_")
+    token = F.regexp_replace(strip_whitespace(c), UNSAFE_RUN, "_")
     return F.coalesce(F.nullif(token, F.lit("")), F.lit(fallback))
 
 
 def normalize_code(c) -> Column:
     """Driver and compound codes: trim spaces (U+0020 only) and upper-case."""
     return F.upper(F.trim(_col(c)))
+
+
+def safe_token_sql(c: str, fallback: str) -> str:
+    """The same token rule as SQL text for the embedded reference engine."""
+    stripped = f"regexp_replace({c}, '^{_EDGE_SPACE}|{_EDGE_SPACE}$', '', 'g')"
+    return f"coalesce(nullif(regexp_replace({stripped}, '{UNSAFE_RUN}', '_', 'g'), ''), '{fallback}')"

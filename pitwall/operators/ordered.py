@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, functions as F, types as T
 
 
-def _null_safe_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
+def null_safe_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
     """Replace each key by a non-NULL value and a NULL flag, so that plain
     equality on the pair is NULL-safe equality on the key.  Joins on plain
     columns keep the hash partitioning the later window needs."""
@@ -43,7 +43,7 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[Column], ch
     - ``_prev_<c>``: column ``c`` of the previous row, NULL for the first;
     - ``_seq``: 1-based position of the row.
     """
-    d, nk = _null_safe_keys(df.withColumn("_chunk", chunk), keys)
+    d, nk = null_safe_keys(df.withColumn("_chunk", chunk), keys)
     part = nk + ["_chunk"]
     aggs = [F.count(F.lit(1)).alias("_c_n")]
     if total:
@@ -89,6 +89,6 @@ def with_group_aggregates(df: DataFrame, keys: Sequence[str], aggs: dict[str, Co
     partial aggregation before the shuffle, and the join back lets adaptive
     execution split a group that holds a large share of the rows."""
     stats = df.groupBy(*keys).agg(*[v.alias(k) for k, v in aggs.items()])
-    left, nk = _null_safe_keys(df, keys)
-    right, _ = _null_safe_keys(stats, keys)
+    left, nk = null_safe_keys(df, keys)
+    right, _ = null_safe_keys(stats, keys)
     return left.join(right.drop(*keys), nk, "inner").drop(*nk)

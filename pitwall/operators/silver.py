@@ -23,7 +23,10 @@ REJECT_REASONS = ["missing_record_id", "bad_event_ts", "missing_lap_number", "ba
 
 
 def type_laps(bronze: DataFrame) -> DataFrame:
-    """Add the typed silver columns to bronze rows, without filtering."""
+    """Add the typed silver columns to bronze rows, without filtering.
+
+    The raw ``Driver`` column is kept: column names resolve case-insensitively,
+    so the silver ``driver`` alias is only added by :func:`project_silver`."""
     return bronze.withColumns({
         "event_timestamp": F.try_to_timestamp(F.col("event_ts")),
         "bronze_written_at": F.try_to_timestamp(F.col("_bronze_written_at")),
@@ -34,7 +37,7 @@ def type_laps(bronze: DataFrame) -> DataFrame:
         "sector2_ms": parse_duration_ms("Sector2Time"),
         "sector3_ms": parse_duration_ms("Sector3Time"),
         "tire_compound": normalize_code("Compound"),
-    }).withColumns({"driver": F.col("driver_id"), "lap_time": F.col("lap_time_ms")})
+    })
 
 
 def reject_reason() -> Column:
@@ -76,7 +79,8 @@ def dedupe_records(df: DataFrame, key: str = "record_id") -> DataFrame:
 
 def project_silver(df: DataFrame) -> DataFrame:
     """The silver columns in their fixed order."""
-    return df.select(*schemas.SILVER_COLUMNS)
+    aliases = {"driver": F.col("driver_id").alias("driver"), "lap_time": F.col("lap_time_ms").alias("lap_time")}
+    return df.select(*[aliases.get(c, F.col(c)) for c in schemas.SILVER_COLUMNS])
 
 
 def build_silver(bronze: DataFrame) -> DataFrame:
