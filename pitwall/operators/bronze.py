@@ -10,6 +10,7 @@ from pitwall.functions.records import iso_timestamp
 from pitwall.functions.tokens import safe_token, safe_token_sql
 from pitwall.operators.ordered import null_safe_keys
 from pitwall.operators.silver import type_laps
+from pitwall.sql import TYPED_MESSAGES_SQL
 
 UNKNOWN_SESSION = "UNKNOWN_SESSION"
 UNKNOWN_DRIVER = "UNKNOWN_DRIVER"
@@ -24,15 +25,17 @@ def decode_messages(topic: DataFrame) -> DataFrame:
     return topic.withColumn("raw", raw).withColumn("_m", F.from_json(F.col("raw"), schemas.MESSAGE))
 
 
-def attach_transport_metadata(decoded: DataFrame, written_at: Column | None = None) -> DataFrame:
+def attach_transport_metadata(decoded: DataFrame, written_at: Column | None = None,
+                              keep: tuple[str, ...] = ()) -> DataFrame:
     """Bronze fields: message fields, then topic, partition, offset, broker
-    time in epoch milliseconds and the landing time as ISO-8601 text."""
+    time in epoch milliseconds and the landing time as ISO-8601 text.
+    Columns named in ``keep`` are carried along unchanged."""
     landed = written_at if written_at is not None else iso_timestamp(F.current_timestamp())
     return decoded.select(
         *[F.col("_m")[f].alias(f) for f in schemas.MESSAGE_FIELDS],
         F.col("topic").alias("_kafka_topic"), F.col("partition").alias("_kafka_partition"),
         F.col("offset").alias("_kafka_offset"), F.unix_millis(F.col("timestamp")).alias("_kafka_timestamp"),
-        landed.alias("_bronze_written_at"), "raw")
+        landed.alias("_bronze_written_at"), "raw", *keep)
 
 
 def route_records(bronze: DataFrame) -> DataFrame:
@@ -43,9 +46,10 @@ def route_records(bronze: DataFrame) -> DataFrame:
     })
 
 
-def land_messages(topic: DataFrame, run_id: str | None = None, written_at: Column | None = None) -> DataFrame:
+def land_messages(topic: DataFrame, run_id: str | None = None, written_at: Column | None = None,
+                  keep: tuple[str, ...] = ()) -> DataFrame:
     """Topic records as bronze rows with shard keys and the run tag."""
-    rows = route_records(attach_transport_metadata(decode_messages(topic), written_at))
+    rows = route_records(attach_transport_metadata(decode_messages(topic), written_at, keep))
     tag = F.lit(None).cast("string") if not run_id else safe_token(F.lit(run_id), "default")
     return rows.withColumn("run_id", tag)
 
@@ -196,3 +200,10 @@ SELECT j.run_id, j.race_year, j.race_round, j.session, run_ids, coalesce(dc.n, 0
 FROM j LEFT JOIN dc ON j.race_year IS NOT DISTINCT FROM dc.race_year AND j.race_round IS NOT DISTINCT FROM dc.race_round
   AND j.session IS NOT DISTINCT FROM dc.session
 """
+
+
+TYPED_LAP_MESSAGES_SQL = f"""
+SELECT partition, "offset", "timestamp" AS broker_time, decoded, record_id, race_year, race_round, session, driver_id,
+       lap_number, lap_time_ms, sector1_ms, sector2_ms, sector3_ms, tire_compound, event_timestamp, raw
+FROM ({TYPED_MESSAGES_SQL}) t
+"""

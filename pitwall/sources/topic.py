@@ -110,3 +110,13 @@ class LapTopic:
         except AnalysisException:
             return None
         return existing.groupBy("partition").agg((F.max("offset") + 1).alias("_next"))
+
+
+def stage_topic(records: DataFrame, path: str, segments: int = 8) -> LapTopic:
+    """Copy stored topic records (Kafka layout) onto a file topic at ``path``
+    as ``segments`` Parquet segments in offset order, so a stream replays them
+    in several micro-batches.  Rows are unchanged."""
+    (records.select(*[F.col(f.name).cast(f.dataType) for f in schemas.TOPIC.fields])
+     .repartitionByRange(segments, "partition", "offset").sortWithinPartitions("partition", "offset")
+     .write.mode("append").parquet(path))
+    return LapTopic(path=path)

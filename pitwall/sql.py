@@ -57,3 +57,52 @@ QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY event_timestamp NULLS
 def over_silver(body: str) -> str:
     """A statement whose ``silver`` relation is silver laps over bronze_laps."""
     return f"WITH silver AS ({SILVER_LAPS_SQL})\n{body}"
+
+
+def _json_string(field: str) -> str:
+    return (f"CASE WHEN json_type(t, '$.{field}') IN ('VARCHAR') THEN json_extract_string(t, '$.{field}') "
+            f"WHEN json_type(t, '$.{field}') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'BOOLEAN') THEN json_extract(t, '$.{field}')::VARCHAR END")
+
+
+def _json_double(field: str) -> str:
+    return f"CASE WHEN json_type(t, '$.{field}') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(json_extract(t, '$.{field}') AS DOUBLE) END"
+
+
+def _json_int(field: str) -> str:
+    return f"CASE WHEN json_type(t, '$.{field}') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(t, '$.{field}') AS INTEGER) END"
+
+
+# Lap-topic messages decoded with the fixed message schema: unknown keys are
+# ignored, a wrong-typed field is NULL, an unreadable value gives NULL fields.
+MESSAGES_SQL = f"""
+SELECT partition, "offset", "timestamp", topic, raw, decoded,
+  CASE WHEN decoded THEN {_json_string('Driver')} END AS Driver,
+  CASE WHEN decoded THEN {_json_double('LapNumber')} END AS LapNumber,
+  CASE WHEN decoded THEN {_json_string('LapTime')} END AS LapTime,
+  CASE WHEN decoded THEN {_json_string('Sector1Time')} END AS Sector1Time,
+  CASE WHEN decoded THEN {_json_string('Sector2Time')} END AS Sector2Time,
+  CASE WHEN decoded THEN {_json_string('Sector3Time')} END AS Sector3Time,
+  CASE WHEN decoded THEN {_json_string('Compound')} END AS Compound,
+  CASE WHEN decoded THEN {_json_string('event_ts')} END AS event_ts,
+  CASE WHEN decoded THEN {_json_int('race_year')} END AS race_year,
+  CASE WHEN decoded THEN {_json_int('race_round')} END AS race_round,
+  CASE WHEN decoded THEN {_json_string('session')} END AS session,
+  CASE WHEN decoded THEN {_json_string('record_id')} END AS record_id
+FROM (SELECT *, CASE WHEN decoded THEN raw ELSE '{{}}' END AS t
+      FROM (SELECT *, decode(value) AS raw,
+                   coalesce(json_valid(decode(value)) AND json_type(CASE WHEN json_valid(decode(value)) THEN decode(value) END) = 'OBJECT', false) AS decoded
+            FROM lap_messages) r) m
+"""
+
+TYPED_MESSAGES_SQL = f"""
+SELECT *,
+  TRY_CAST(event_ts AS TIMESTAMPTZ) AS event_timestamp,
+  upper(trim(Driver, ' ')) AS driver_id,
+  TRY_CAST(trunc(LapNumber) AS INTEGER) AS lap_number,
+  {duration_ms_sql('LapTime')} AS lap_time_ms,
+  {duration_ms_sql('Sector1Time')} AS sector1_ms,
+  {duration_ms_sql('Sector2Time')} AS sector2_ms,
+  {duration_ms_sql('Sector3Time')} AS sector3_ms,
+  upper(trim(Compound, ' ')) AS tire_compound
+FROM ({MESSAGES_SQL}) d
+"""
