@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitwall.operators import gold, laps, sessions
-from pitwall.plans.common import silver_laps
+from pitwall.operators import approx, gold, laps, sessions
+from pitwall.plans.common import bronze_rows, silver_laps
 from pitwall.sources.tables import read_table
 
 
@@ -87,3 +87,18 @@ def clean_driver_pace(spark: SparkSession, base: str, threshold: float = 1.07) -
 def lap_completion_gaps(spark: SparkSession, base: str) -> DataFrame:
     """Race time at each lap completion and the gap to the previous one."""
     return laps.lap_completion_gaps(read_table(spark, base, "lap_source"))
+
+
+def approx_lap_time_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate lap-time percentiles per session with a rank-error bound."""
+    return approx.approx_lap_time_quantiles(silver_laps(spark, base))
+
+
+def approx_distinct_records(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate distinct record ids per session code and run."""
+    return approx.approx_distinct_records(bronze_rows(spark, base))
+
+
+def approx_heavy_drivers(spark: SparkSession, base: str, support: float = 0.02) -> DataFrame:
+    """Drivers holding a large share of all laps."""
+    return approx.heavy_drivers(silver_laps(spark, base), support)
