@@ -65,3 +65,19 @@ def run_lap_timing_end_to_end(spark: SparkSession, base: str, run_id: str = "run
     root = root or work_dir(spark, "pipeline")
     written = run_pipeline(spark, read_table(spark, base, "lap_source"), root, run_id)
     return spark.read.parquet(written["driver_pace"])
+
+
+# Driver pace of the end-to-end flow stated directly over the source laps:
+# complete laps, lap time rounded half to even to 100 us ticks then truncated to
+# ms, laps of 100 hours or more dropped, drivers upper-cased and space-trimmed,
+# one lap per (session, raw driver, lap number, formatted lap time).
+END_TO_END_DRIVER_PACE_SQL = """
+WITH k AS (SELECT * FROM lap_source WHERE driver IS NOT NULL AND lap_number IS NOT NULL AND lap_time_us IS NOT NULL
+           AND sector1_us IS NOT NULL AND sector2_us IS NOT NULL AND sector3_us IS NOT NULL AND compound IS NOT NULL),
+t AS (SELECT *, CAST(round_even(lap_time_us / 100.0, 0) AS BIGINT) AS ticks FROM k),
+d AS (SELECT DISTINCT race_year, race_round, session, driver, lap_number, ticks FROM t WHERE ticks < 3600000000),
+l AS (SELECT race_year, race_round, session, upper(trim(driver, ' ')) AS drv, ticks // 10 AS lap_ms FROM d)
+SELECT race_year, race_round, session, drv AS driver, avg(lap_ms) AS avg_lap_time_ms, min(lap_ms) AS fastest_lap_ms,
+       stddev_samp(lap_ms) AS lap_std_dev_ms, count(*) AS laps_completed
+FROM l WHERE drv <> '' GROUP BY race_year, race_round, session, drv
+"""

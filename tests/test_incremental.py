@@ -78,3 +78,7 @@ def test_heavy_drivers(spark, sf01):
             assert d not in got
     for d, est in got.items():
         assert abs(est - exact[d]) <= 0.005 * n
+
+
+def test_end_to_end_matches_sql(spark, sf01):
+    check_against_sql(pipeline.run_lap_timing_end_to_end(spark, sf01), sf01, pipeline.END_TO_END_DRIVER_PACE_SQL)
