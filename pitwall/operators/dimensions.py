@@ -75,17 +75,25 @@ def race_distance_check(silver: DataFrame, pace: DataFrame, sessions: DataFrame)
 
 
 def teammate_pace_gaps(pace: DataFrame, drivers: DataFrame) -> DataFrame:
-    """Gap of each driver's fastest lap to the best teammate's in the session."""
+    """Gap of each driver's fastest lap to the best teammate's in the session.
+
+    No driver pairs are formed: per session and team the best time, how many
+    drivers share it and the best time above it are enough to give every
+    driver the best of the others."""
     teams = driver_dimension(drivers).select("driver", "race_year", "team")
     rows = pace.join(teams, ["driver", "race_year"], "inner").where(F.col("team").isNotNull())
-    key = SESSION_KEY + ["team"]
-    mates = rows.alias("a").join(rows.alias("b"), [F.col(f"a.{k}").eqNullSafe(F.col(f"b.{k}")) for k in key]
-                                 + [F.col("a.driver") != F.col("b.driver")], "left")
-    agg = mates.groupBy(*[F.col(f"a.{k}").alias(k) for k in key], F.col("a.driver").alias("driver"),
-                        F.col("a.fastest_lap_ms").alias("fastest_lap_ms")).agg(
-        F.count("b.driver").alias("teammates"), F.min("b.fastest_lap_ms").alias("teammate_best_ms"))
-    return agg.select(*SESSION_KEY, "team", "driver", "fastest_lap_ms", "teammates", "teammate_best_ms",
-                      (F.col("fastest_lap_ms") - F.col("teammate_best_ms")).alias("gap_ms"))
+    w = Window.partitionBy(*SESSION_KEY, "team")
+    f = F.col("fastest_lap_ms")
+    rows = rows.withColumns({"_best": F.min(f).over(w), "_n": F.count(F.lit(1)).over(w)})
+    rows = rows.withColumns({
+        "_at_best": F.count(F.when(f == F.col("_best"), 1)).over(w),
+        "_second": F.min(F.when(f > F.col("_best"), f)).over(w)})
+    others_best = (F.when(F.col("_n") <= 1, F.lit(None))
+                   .when((f > F.col("_best")) | (F.col("_at_best") > 1), F.col("_best"))
+                   .otherwise(F.col("_second")))
+    return rows.select(*SESSION_KEY, "team", "driver", "fastest_lap_ms",
+                       (F.col("_n") - 1).cast("bigint").alias("teammates"), others_best.alias("teammate_best_ms"),
+                       (f - others_best).alias("gap_ms"))
 
 
 def laps_with_circuit(silver: DataFrame, sessions: DataFrame) -> DataFrame:
