@@ -32,13 +32,17 @@ def _topic(spark: SparkSession, base: str, root: str) -> LapTopic:
     return stage_topic(read_table(spark, base, "lap_messages"), f"{root}/topic", SEGMENTS)
 
 
-def _bronze_stream(spark: SparkSession, base: str, root: str) -> DataFrame:
-    """The stored bronze replayed as a stream of several batches."""
+def _bronze_stream(spark: SparkSession, base: str, root: str, files_per_batch: int | None = 1) -> DataFrame:
+    """The stored bronze replayed as a stream: ``SEGMENTS`` files in offset
+    order, ``files_per_batch`` per micro-batch (``None``: all in one batch)."""
     path = f"{root}/bronze_replay"
     (bronze_rows(spark, base).repartitionByRange(SEGMENTS, "_kafka_partition", "_kafka_offset")
      .write.mode("overwrite").parquet(path))
     stored = spark.read.parquet(path)
-    return spark.readStream.schema(stored.schema).option("maxFilesPerTrigger", 1).parquet(path)
+    reader = spark.readStream.schema(stored.schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path)
 
 
 def ingest_bronze_stream(spark: SparkSession, base: str, run_id: str | None = None) -> DataFrame:
@@ -128,10 +132,14 @@ def streaming_sector_analysis(spark: SparkSession, base: str) -> DataFrame:
     return _gold(spark, base, "sector_analysis")
 
 
-def streaming_laps_per_window(spark: SparkSession, base: str) -> DataFrame:
-    """Valid laps per session in ten-minute windows of producer time."""
+def streaming_laps_per_window(spark: SparkSession, base: str, files_per_batch: int | None = None) -> DataFrame:
+    """Valid laps per session in ten-minute windows of producer time.  By
+    default the stored table arrives as one backfill batch, so no lap is late;
+    with ``files_per_batch`` it arrives in pieces and laps behind the
+    watermark are dropped."""
     root = work_dir(spark, "stream-windows")
-    return views.laps_per_window(spark, _bronze_stream(spark, base, root), f"{root}/windows", f"{root}/checkpoint")
+    return views.laps_per_window(spark, _bronze_stream(spark, base, root, files_per_batch), f"{root}/windows",
+                                 f"{root}/checkpoint")
 
 
 def streaming_shard_counts(spark: SparkSession, base: str) -> DataFrame:

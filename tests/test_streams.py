@@ -97,8 +97,21 @@ def test_stream_gold_counts(spark, sf01):
         assert got.count() == len(run_sql(sf01, table))
 
 
-def test_laps_per_window_cover_valid_laps(spark, sf01):
+def test_laps_per_window_one_batch_covers_every_lap(spark, sf01):
+    # Which copy of a record wins is open, and copies may sit in different
+    # windows; per session the laps must add up to silver exactly, and most
+    # windows match the statement built on the earliest copies.
     got = streams.streaming_laps_per_window(spark, sf01)
+    per_session = {tuple(r[:3]): r[3] for r in got.groupBy("race_year", "race_round", "session").agg(F.sum("laps")).collect()}
+    want = {tuple(r[:3]): r[3] for r in run_sql(sf01, f"SELECT race_year, race_round, session, count(*) FROM ({SILVER_LAPS_SQL}) GROUP BY ALL")}
+    assert per_session == want
+    sql_rows = {tuple(r[:4]) for r in run_sql(sf01, views.LAPS_PER_WINDOW_SQL)}
+    got_rows = {(r.race_year, r.race_round, r.session, r.window_start) for r in got.collect()}
+    assert len(sql_rows & got_rows) >= 0.9 * len(sql_rows)
+
+
+def test_laps_per_window_in_pieces_drops_only_late_laps(spark, sf01):
+    got = streams.streaming_laps_per_window(spark, sf01, files_per_batch=1)
     total = got.agg(F.sum("laps")).first()[0]
     silver = len(run_sql(sf01, SILVER_LAPS_SQL))
     assert 0 < total <= silver
