@@ -31,7 +31,7 @@ def parse_legacy_duration_ms(c) -> Column:
     milliseconds.  Oversized day or second fields give NULL instead of overflowing."""
     c = _col(c)
     day_text, hour_text, minute_text, second_text, fraction = (F.regexp_extract(c, LEGACY_PATTERN, i) for i in range(1, 6))
-    days = F.coalesce(F.nullif(day_text, F.lit("")).try_cast("bigint"), F.lit(0).cast("bigint"))
+    days = F.when(day_text == "", F.lit(0).cast("bigint")).otherwise(day_text.try_cast("bigint"))
     hours = hour_text.try_cast("bigint")
     minutes = minute_text.try_cast("bigint")
     seconds = second_text.try_cast("bigint")

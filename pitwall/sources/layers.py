@@ -35,6 +35,15 @@ def write_table(df: DataFrame, path: str, files: int | None = 1, partition_by: l
     writer.parquet(path)
 
 
+def limit_output_files(df: DataFrame, n: int | None = 1, shuffle: bool = True) -> DataFrame:
+    """Cap the number of output files: ``repartition`` keeps upstream work
+    parallel (silver), ``coalesce`` avoids a shuffle for small results (gold).
+    ``None`` leaves it to adaptive execution."""
+    if n is None:
+        return df
+    return df.repartition(n) if shuffle else df.coalesce(n)
+
+
 def write_silver(df: DataFrame, path: str, files: int | None = 1) -> None:
     """Replace the whole silver table."""
     write_table(df, path, files)

@@ -16,7 +16,7 @@ def duration_ms_sql(c: str) -> str:
     def g(i: int) -> str:
         return f"regexp_extract({c}, '^{LEGACY_RE}$', {i})"
 
-    legacy = (f"((COALESCE(TRY_CAST(NULLIF({g(1)}, '') AS BIGINT), 0) * 1440 + CAST({g(2)} AS BIGINT) * 60 "
+    legacy = (f"(((CASE WHEN {g(1)} = '' THEN 0 ELSE TRY_CAST({g(1)} AS BIGINT) END) * 1440 + CAST({g(2)} AS BIGINT) * 60 "
               f"+ CAST({g(3)} AS BIGINT)) * 60000 + TRY_CAST({g(4)} AS BIGINT) * 1000 "
               f"+ CAST(rpad(left({g(5)}, 3), 3, '0') AS BIGINT))")
     modern = (f"(((CAST({c}[1:2] AS BIGINT) * 60 + CAST({c}[4:5] AS BIGINT)) * 60 + CAST({c}[7:8] AS BIGINT)) * 1000 "
