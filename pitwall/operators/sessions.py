@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from pitwall.operators.ordered import ordered_scan, with_group_aggregates
+from pitwall.operators.ordered import ordered_scan, segment_runs, with_group_aggregates
 from pitwall.schemas import DRIVER_KEY, SESSION_KEY
 from pitwall.sql import over_silver
 
@@ -96,8 +96,8 @@ def personal_best_deltas(silver: DataFrame) -> DataFrame:
     personal best at the time, and the best so far."""
     order = [F.col("lap_number"), F.col("event_timestamp"), F.col("record_id")]
     scanned = ordered_scan(silver.select("record_id", *DRIVER_KEY, "lap_number", "event_timestamp", "lap_time_ms"),
-                           DRIVER_KEY, order, _lap_chunk(), minimum="lap_time_ms")
-    scanned = with_group_aggregates(scanned, DRIVER_KEY, {"_best": F.min("lap_time_ms")})
+                           DRIVER_KEY, order, _lap_chunk(), minimum="lap_time_ms", group_minimum=True)
+    scanned = scanned.withColumnRenamed("_group_min", "_best")
     return scanned.select(
         "record_id", *DRIVER_KEY, "lap_number", "lap_time_ms",
         (F.col("lap_time_ms") - F.col("_best")).alias("delta_to_best_ms"),
@@ -116,17 +116,11 @@ def tire_stints(silver: DataFrame) -> DataFrame:
 
 
 def stint_laps(silver: DataFrame) -> DataFrame:
-    """Silver laps with their stint number and 0-based age within the stint."""
-    order = [F.col("lap_number"), F.col("record_id")]
+    """Silver laps with their stint number and 0-based age within the stint,
+    from one chunked pass over each driver's laps."""
     base = silver.select("record_id", *DRIVER_KEY, "lap_number", "lap_time_ms", "tire_compound")
-    with_prev = ordered_scan(base, DRIVER_KEY, order, _lap_chunk(), previous=["tire_compound"], number=True)
-    starts = with_prev.withColumn(
-        "_start", ((F.col("_seq") == 1) | ~F.col("_prev_tire_compound").eqNullSafe(F.col("tire_compound"))).cast("int")
-    ).drop("_prev_tire_compound")
-    numbered = ordered_scan(starts.withColumnRenamed("_seq", "_pos"), DRIVER_KEY, order, _lap_chunk(), total="_start")
-    numbered = numbered.withColumn("stint", F.col("_run_total").cast("int")).drop("_run_total", "_start")
-    numbered = with_group_aggregates(numbered, DRIVER_KEY + ["stint"], {"_first_pos": F.min("_pos")})
-    return numbered.withColumn("age", (F.col("_pos") - F.col("_first_pos")).cast("int")).drop("_pos", "_first_pos")
+    runs = segment_runs(base, DRIVER_KEY, [F.col("lap_number"), F.col("record_id")], _lap_chunk(), "tire_compound")
+    return runs.withColumnRenamed("_run", "stint").withColumnRenamed("_run_age", "age").drop("_pos")
 
 
 def stint_degradation(silver: DataFrame) -> DataFrame:

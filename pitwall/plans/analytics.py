@@ -5,7 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pitwall.operators import approx, gold, laps, sessions
-from pitwall.plans.common import bronze_rows, silver_laps
+from pitwall.plans.common import bronze_rows, materialize, silver_laps
+from pitwall.schemas import DRIVER_KEY
+
+# Silver columns the multi-pass operators read.
+_SCAN_COLUMNS = ["record_id", *DRIVER_KEY, "lap_number", "event_timestamp", "lap_time_ms", "tire_compound"]
+
+
+def _stored_silver(spark: SparkSession, base: str) -> DataFrame:
+    """Silver, pruned to the columns ordered scans use, written once to the
+    work folder.  Ordered scans read their input twice (rows and per-chunk
+    summary); reading a stored table twice is far cheaper than repeating the
+    de-duplication shuffle over all of bronze."""
+    return materialize(spark, silver_laps(spark, base).select(*_SCAN_COLUMNS), "silver")
 from pitwall.sources.tables import read_table
 
 
@@ -16,27 +28,28 @@ def session_fastest_laps(spark: SparkSession, base: str) -> DataFrame:
 
 def lap_positions(spark: SparkSession, base: str) -> DataFrame:
     """Running order after every lap."""
-    return sessions.lap_positions(silver_laps(spark, base))
+    return sessions.lap_positions(_stored_silver(spark, base))
 
 
 def positions_gained(spark: SparkSession, base: str) -> DataFrame:
     """Positions gained between each driver's first and last counted lap."""
-    return sessions.positions_gained(sessions.lap_positions(silver_laps(spark, base)))
+    positions = materialize(spark, sessions.lap_positions(_stored_silver(spark, base)), "positions")
+    return sessions.positions_gained(positions)
 
 
 def personal_best_deltas(spark: SparkSession, base: str) -> DataFrame:
     """Every lap's delta to the driver's best and personal-best flags."""
-    return sessions.personal_best_deltas(silver_laps(spark, base))
+    return sessions.personal_best_deltas(_stored_silver(spark, base))
 
 
 def tire_stints(spark: SparkSession, base: str) -> DataFrame:
     """Tire stints with length and pace."""
-    return sessions.tire_stints(silver_laps(spark, base))
+    return sessions.tire_stints(_stored_silver(spark, base))
 
 
 def stint_degradation(spark: SparkSession, base: str) -> DataFrame:
     """Lap-time slope per stint."""
-    return sessions.stint_degradation(silver_laps(spark, base))
+    return sessions.stint_degradation(_stored_silver(spark, base))
 
 
 def theoretical_best_laps(spark: SparkSession, base: str) -> DataFrame:

@@ -67,3 +67,38 @@ def test_positions_gained_and_stints_are_consistent(spark, sf001):
 ])
 def test_ordered_analytics_match_sql(spark, sf01, job, sql):
     check_against_sql(job(spark, sf01), sf01, sql)
+
+
+def test_segment_runs_across_chunks(spark):
+    # Made-up groups: runs that cross chunk boundaries, NULL values, single rows.
+    import random
+    rnd = random.Random(5)
+    rows = []
+    for g in range(4):
+        n = [1, 7, 60, 130][g]
+        vals = []
+        v = "A"
+        for i in range(n):
+            if rnd.random() < 0.25:
+                v = rnd.choice(["A", "B", None])
+            vals.append(v)
+        rows += [(None if g == 1 else g, float(i), vals[i]) for i in range(n)]
+    df = spark.createDataFrame(rows, "g int, lap_number double, c string")
+    from pitwall.operators.ordered import segment_runs
+    for width in (1, 3, 10, 1000):
+        out = segment_runs(df, ["g"], [F.col("lap_number")], F.floor(F.col("lap_number") / width), "c").collect()
+        got = {(r.g, r.lap_number): (r._run, r._run_age, r._pos) for r in out}
+        expect = {}
+        groups = {}
+        for r in rows:
+            groups.setdefault(r[0], []).append(r)
+        for g, rs in groups.items():
+            rs.sort(key=lambda r: r[1])
+            run, age = 0, 0
+            for i, r in enumerate(rs):
+                if i == 0 or rs[i - 1][2] != r[2]:
+                    run, age = run + 1, 0
+                else:
+                    age += 1
+                expect[(g, r[1])] = (run, age, i + 1)
+        assert got == expect, width
