@@ -46,3 +46,14 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
         base = base[len("file:"):]
     path = os.path.join(base, f"pitwall-{purpose}-{uuid.uuid4().hex[:12]}")
     return path
+
+
+def stage(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to a fresh Parquet table in the shared work folder and
+    read it back.  Iterative jobs call this between rounds: the next round's
+    plan starts from the written table, so plans do not grow with the number
+    of rounds, and a lost executor costs at most one round."""
+    spark = df.sparkSession
+    path = work_dir(spark, purpose)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
