@@ -33,6 +33,6 @@ def normalize_code(c) -> Column:
 
 
 def safe_token_sql(c: str, fallback: str) -> str:
-    """The same token rule as SQL text for the embedded reference engine."""
+    """The same token rule as SQL text, for the statements the tests run in DuckDB."""
     stripped = f"regexp_replace({c}, '^{_EDGE_SPACE}|{_EDGE_SPACE}$', '', 'g')"
     return f"coalesce(nullif(regexp_replace({stripped}, '{UNSAFE_RUN}', '_', 'g'), ''), '{fallback}')"

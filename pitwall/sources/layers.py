@@ -25,7 +25,7 @@ def read_bronze(spark: SparkSession, path: str, fmt: str = "json") -> DataFrame:
 
 def write_table(df: DataFrame, path: str, files: int | None = 1, partition_by: list[str] | None = None) -> None:
     """Replace the table at ``path``.  ``files`` caps the number of output
-    files (default 1, as the reference layout expects); ``None`` leaves the
+    files (default 1, one file per table); ``None`` leaves the
     file count to adaptive execution, which is what large tables want."""
     if files is not None:
         df = df.repartition(files) if partition_by is None else df.repartition(files, *partition_by)
