@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -32,20 +33,27 @@ def scan_laps(spark: SparkSession, path: str, year: int | None = 2026, round: in
     return df
 
 
-def work_dir(spark: SparkSession, purpose: str) -> str:
-    """A new, unique folder for one job's intermediate tables and stream
-    checkpoints, under the shared folder the cluster names in
-    ``spark.checkpoint.dir``.  Only when the session names none (local runs
-    and tests) is one chosen and set on the session."""
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the driver and all executors share, as the cluster names
+    it in ``spark.checkpoint.dir``.  A local session without one gets a
+    temporary folder, set on the session; on a cluster a machine-local folder
+    would lose data, so there the setting is required."""
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
-        import tempfile
+        if not spark.sparkContext.master.split("[")[0] == "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         base = tempfile.mkdtemp(prefix="pitwall-")
         spark.sparkContext.setCheckpointDir(base)
+    return base
+
+
+def work_dir(spark: SparkSession, purpose: str) -> str:
+    """A new, unique folder for one job's intermediate tables and stream
+    checkpoints, under the shared folder of the cluster."""
+    base = shared_folder(spark)
     if base.startswith("file:"):
-        base = base[len("file:"):]
-    path = os.path.join(base, f"pitwall-{purpose}-{uuid.uuid4().hex[:12]}")
-    return path
+        base = "/" + base[len("file:"):].lstrip("/")
+    return os.path.join(base, f"pitwall-{purpose}-{uuid.uuid4().hex[:12]}")
 
 
 def stage(df: DataFrame, purpose: str) -> DataFrame:
