@@ -17,6 +17,7 @@ import hashlib
 import json
 import unicodedata
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -49,7 +50,7 @@ class ByteVocabulary:
         self.special = {t["content"]: t["id"] for t in data["added_tokens"]}
         self.strings = {i: s for s, i in (self.ids | self.special).items()}
         self.words = regex.compile(data["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
-        self.cut = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
+        self.marks = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
         self.characters = dict(enumerate(_byte_characters()))
         self.longest = max(map(len, self.ids))
         n = max(self.strings) + 1
@@ -172,16 +173,20 @@ class ByteVocabulary:
             return word
         return word.encode("utf-8", "replace").decode("latin-1").translate(self.characters)
 
+    def cut(self, piece: str) -> list[str]:
+        """The words that the vocabulary makes of a piece without white space, in lower case."""
+        return list(map(self.spelled, self.words.findall(unicodedata.normalize("NFC", piece))))
+
     def encode_pieces(self, pieces: list[str]) -> list[list[int]]:
         """Ids of text pieces without white space, in lower case."""
-        cut = [list(map(self.spelled, self.words.findall(unicodedata.normalize("NFC", p)))) for p in pieces]
+        cut = list(map(self.cut, pieces))
         distinct = list(dict.fromkeys(w for ws in cut for w in ws))
         known = dict(zip(distinct, self.encode_words(distinct)))
         return [[t for w in ws for t in known[w]] for ws in cut]
 
     def segments(self, text: str) -> list[str]:
         """The text cut at special tokens, which stand at odd positions."""
-        return self.cut.split(text) if self.cut else [text]
+        return self.marks.split(text) if self.marks else [text]
 
     def encode(self, text: str) -> list[int]:
         """Ids of a whole text; strings of special tokens become those tokens."""
@@ -192,6 +197,15 @@ class ByteVocabulary:
         return " ".join(self.strings[i] for i in ids)
 
 
+@lru_cache(maxsize=1)
+def _vocabulary(content: str) -> tuple[ByteVocabulary, Known]:
+    """The vocabulary and, per piece, its number of tokens, ids and decoded text;
+    one for all tasks of a worker process."""
+    words = ByteVocabulary(content)
+    values = lambda pieces: ((len(ids), " ".join(map(str, ids)), words.decode(ids)) for ids in words.encode_pieces(pieces))
+    return words, Known(values)
+
+
 def encode_texts(docs: DataFrame, vocabulary: str | None = None, id_col: str = "doc_id", text_col: str = "text",
                  keep_ids: bool = False) -> DataFrame:
     """Encode whole texts and decode them again.
@@ -204,12 +218,7 @@ def encode_texts(docs: DataFrame, vocabulary: str | None = None, id_col: str = "
     sent = docs.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = ByteVocabulary(sent.value)
-
-        def values(pieces: list[str]) -> Iterator[tuple[int, str, str]]:
-            return ((len(ids), " ".join(map(str, ids)), words.decode(ids)) for ids in words.encode_pieces(pieces))
-
-        known = Known(values)
+        words, known = _vocabulary(sent.value)
         digest = lambda parts: hashlib.sha256(" ".join(filter(None, parts)).encode("utf-8")).hexdigest()
         for batch in batches:
             out: dict[str, list] = {"doc_id": batch.column(0), "n_tokens": [], "ids_sha256": [], "decoded_sha256": []}

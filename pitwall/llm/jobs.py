@@ -3,12 +3,18 @@ operator with production settings and returns the full result."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from pitwall.llm import bpe, token_files
+from pitwall.llm import bpe, token_files, topk
 from pitwall.sources.tables import read_table
 
 
+def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """The ten nearest stored vectors of every hundredth one, exactly: the truth
+    that approximate indexes over the same vectors are measured against."""
+    return topk.top_k(topk.integer_vectors(read_table(spark, base, "embeddings")), F.col("id") % 100 == 0)
+
+
 def encode_and_decode(spark: SparkSession, base: str) -> DataFrame:
     """Token counts and digests of every document's ids and decoded text, to
     compare tokenizer versions or to check a corpus that was tokenised elsewhere."""

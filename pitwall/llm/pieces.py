@@ -56,7 +56,7 @@ class Known:
     """Values of distinct pieces, computed in batches.  Beyond ``size`` of them it
     starts afresh, which costs time but changes no value."""
 
-    def __init__(self, compute: Callable[[list[str]], Iterable], size: int = 600_000) -> None:
+    def __init__(self, compute: Callable[[list[str]], Iterable], size: int = 400_000) -> None:
         self.compute, self.size, self.values = compute, size, {}
 
     def learn(self, texts: list[list[str]]) -> None:

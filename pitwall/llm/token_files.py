@@ -18,14 +18,17 @@ from __future__ import annotations
 import math
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window, functions as F
+from tokenizers import Tokenizer
 
+from pitwall.llm.bpe import ByteVocabulary
 from pitwall.llm.files import open_new, open_stored
-from pitwall.llm.pieces import Known, in_runs, read_vocabulary, split
+from pitwall.llm.pieces import read_vocabulary, split
 from pitwall.sources.tables import stage, work_dir
 
 BLOCK = 65_536
@@ -116,38 +119,53 @@ class TokenFile:
         return unpack(data, self.width, min(last * BLOCK, self.n_ids) - first * BLOCK)[start - first * BLOCK:end - first * BLOCK]
 
 
-def encode_ids(docs: DataFrame, vocabulary: str | None, end_id: int, id_col: str, text_col: str) -> tuple[DataFrame, int]:
-    """One row per document with its packed ids, ``end_id`` appended, and the bits per id."""
-    from tokenizers import Tokenizer
+class PieceIds(dict):
+    """Ids of text pieces as bytes, made by the library when first asked for.
+    Beyond ``most`` pieces it starts afresh, which costs time but changes no value."""
 
+    def __init__(self, content: str, kind: str, most: int = 1_000_000) -> None:
+        super().__init__()
+        self.tokenizer, self.vocabulary, self.kind, self.most = Tokenizer.from_str(content), ByteVocabulary(content), kind, most
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+
+    def __missing__(self, piece: str) -> bytes:
+        if len(self) >= self.most:
+            self.clear()
+        tokens = self.tokenizer.model.tokenize
+        self[piece] = ids = np.array([t.id for word in self.vocabulary.cut(piece) for t in tokens(word)], dtype=self.kind).tobytes()
+        return ids
+
+    def encode(self, text: str) -> bytes:
+        """Ids of a whole text.  Only one with strings of special tokens isn't cut into pieces."""
+        if any(s in text for s in self.vocabulary.special):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=self.kind).tobytes()
+        return b"".join(map(self.__getitem__, split(text)))
+
+
+@lru_cache(maxsize=1)
+def _piece_ids(content: str, kind: str) -> PieceIds:
+    """One for all tasks of a worker process."""
+    return PieceIds(content, kind)
+
+
+def encode_ids(docs: DataFrame, vocabulary: str | None, end_id: int, id_col: str, text_col: str) -> tuple[DataFrame, int, str]:
+    """One row per document with its ids and ``end_id`` as little-endian integers,
+    the bits that an id needs, and the integers' type."""
     content = read_vocabulary(vocabulary)
-    tokenizer = Tokenizer.from_str(content)
-    special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
-    width = max(tokenizer.get_vocab_size() - 1, end_id, 1).bit_length()
+    width = max(Tokenizer.from_str(content).get_vocab_size() - 1, end_id, 1).bit_length()
+    kind = "<u2" if width <= 16 else "<u4"
     sent = docs.sparkSession.sparkContext.broadcast(content)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = Tokenizer.from_str(sent.value)
-        own.no_truncation()
-        own.no_padding()
-        as_bytes = lambda e: np.array(e.ids, dtype="<u4").tobytes()
-        known = Known(lambda new: map(as_bytes, own.encode_batch_fast(new, add_special_tokens=False)))
-        end = np.array([end_id], dtype="<u4").tobytes()
+        pieces, end = _piece_ids(sent.value, kind), np.array([end_id], dtype=kind).tobytes()
         for batch in batches:
-            packed, counts = [], []
-            for texts in in_runs(batch.column(1).to_pylist()):
-                whole = [any(s in text for s in special) for text in texts]
-                pieces = [[] if w else split(text) for w, text in zip(whole, texts)]
-                known.learn(pieces)
-                for w, text, part in zip(whole, texts, pieces):
-                    data = as_bytes(own.encode(text, add_special_tokens=False)) if w else b"".join(known.of(part))
-                    ids = np.frombuffer(data + end, dtype="<u4")
-                    packed.append(pack(ids, width))
-                    counts.append(len(ids))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts, pa.int64()), pa.array(packed, pa.binary())], names=["doc_id", "n_tokens", "packed"])
+            ids = [pieces.encode(text.as_py() or "") + end for text in batch.column(1)]
+            counts = [len(x) // len(end) for x in ids]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts, pa.int64()), pa.array(ids, pa.binary())], names=["doc_id", "n_tokens", "ids"])
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(encode, "doc_id long, n_tokens long, packed binary"), width
+    return rows.mapInArrow(encode, "doc_id long, n_tokens long, ids binary"), width, kind
 
 
 def write_token_files(docs: DataFrame, vocabulary: str | None = None, end_id: int = 2, folder: str | None = None,
@@ -162,21 +180,21 @@ def write_token_files(docs: DataFrame, vocabulary: str | None = None, end_id: in
     table gives no files."""
     spark = docs.sparkSession
     folder = folder or work_dir(spark, "token-files")
-    encoded, width = encode_ids(docs, vocabulary, end_id, id_col, text_col)
+    encoded, width, kind = encode_ids(docs, vocabulary, end_id, id_col, text_col)
     encoded = stage(encoded, "token-ids")
     total = encoded.agg(F.sum("n_tokens")).first()[0] or 0
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out = None
         for batch in batches:
-            for doc_id, n, data in zip(*(c.to_pylist() for c in batch.columns)):
+            for doc_id, ids in zip(batch.column(0).to_pylist(), batch.column(2)):
                 out = out or TokenFileWriter(folder, width)
-                out.add(doc_id, unpack(data, width, n))
+                out.add(doc_id, np.frombuffer(ids.as_py(), dtype=kind))
         if out:
             out.close()
             yield pa.RecordBatch.from_pylist([{"file": TaskContext.get().partitionId(), "path": out.path, "n_docs": len(out.docs), "n_ids": out.starts[-1]}])
 
-    ordered = encoded.repartitionByRange(max(1, math.ceil(total / ids_per_file)), F.asc_nulls_first("doc_id")).sortWithinPartitions(F.asc_nulls_first("doc_id"), "packed")
+    ordered = encoded.repartitionByRange(max(1, math.ceil(total / ids_per_file)), F.asc_nulls_first("doc_id")).sortWithinPartitions(F.asc_nulls_first("doc_id"), "ids")
     files = stage(ordered.mapInArrow(write, "file long, path string, n_docs long, n_ids long"), "token-file-list")
     # One row per file, so one ordered window over them is small.
     before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
