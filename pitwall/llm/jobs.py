@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from pitwall.llm import bpe, token_files, topk
+from pitwall.llm import bpe, near_duplicates, token_files, topk
 from pitwall.sources.tables import read_table
 
 
@@ -15,6 +15,11 @@ def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
     return topk.top_k(topk.integer_vectors(read_table(spark, base, "embeddings")), F.col("id") % 100 == 0)
 
 
+def near_duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
+    """Groups of near-duplicate documents and the one of each group to keep."""
+    return near_duplicates.near_duplicates(read_table(spark, base, "documents"))
+
+
 def encode_and_decode(spark: SparkSession, base: str) -> DataFrame:
     """Token counts and digests of every document's ids and decoded text, to
     compare tokenizer versions or to check a corpus that was tokenised elsewhere."""

@@ -149,52 +149,38 @@ def _piece_ids(content: str, kind: str) -> PieceIds:
     return PieceIds(content, kind)
 
 
-def encode_ids(docs: DataFrame, vocabulary: str | None, end_id: int, id_col: str, text_col: str) -> tuple[DataFrame, int, str]:
-    """One row per document with its ids and ``end_id`` as little-endian integers,
-    the bits that an id needs, and the integers' type."""
-    content = read_vocabulary(vocabulary)
-    width = max(Tokenizer.from_str(content).get_vocab_size() - 1, end_id, 1).bit_length()
-    kind = "<u2" if width <= 16 else "<u4"
-    sent = docs.sparkSession.sparkContext.broadcast(content)
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces, end = _piece_ids(sent.value, kind), np.array([end_id], dtype=kind).tobytes()
-        for batch in batches:
-            ids = [pieces.encode(text.as_py() or "") + end for text in batch.column(1)]
-            counts = [len(x) // len(end) for x in ids]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts, pa.int64()), pa.array(ids, pa.binary())], names=["doc_id", "n_tokens", "ids"])
-
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(encode, "doc_id long, n_tokens long, ids binary"), width, kind
-
-
 def write_token_files(docs: DataFrame, vocabulary: str | None = None, end_id: int = 2, folder: str | None = None,
-                      ids_per_file: int = 8_000_000, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Tokenise whole texts and write their ids, in ascending document order, to
-    bit-packed files in ``folder`` (a new one in the shared folder by default).
+                      bytes_per_file: int = 16_000_000, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Tokenise whole texts, append ``end_id`` to each and write the ids, in
+    ascending document order, to bit-packed files in ``folder`` (a new one in
+    the shared folder by default), about ``bytes_per_file`` of text in each.
 
     Returns the list of files: ``file`` (their order), ``path``, ``n_docs``,
     ``n_ids``, ``start`` (ids in earlier files).  A null or empty text is the
     end id alone; documents without an id come first; rows that share an id
-    stand together, ordered by content.  Other columns are ignored.  An empty
+    stand together, ordered by text.  Other columns are ignored.  An empty
     table gives no files."""
     spark = docs.sparkSession
     folder = folder or work_dir(spark, "token-files")
-    encoded, width, kind = encode_ids(docs, vocabulary, end_id, id_col, text_col)
-    encoded = stage(encoded, "token-ids")
-    total = encoded.agg(F.sum("n_tokens")).first()[0] or 0
+    content = read_vocabulary(vocabulary)
+    width = max(Tokenizer.from_str(content).get_vocab_size() - 1, end_id, 1).bit_length()
+    kind = "<u2" if width <= 16 else "<u4"
+    sent = spark.sparkContext.broadcast(content)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        out = None
+        pieces, end, out = _piece_ids(sent.value, kind), np.array([end_id], dtype=kind).tobytes(), None
         for batch in batches:
-            for doc_id, ids in zip(batch.column(0).to_pylist(), batch.column(2)):
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 out = out or TokenFileWriter(folder, width)
-                out.add(doc_id, np.frombuffer(ids.as_py(), dtype=kind))
+                out.add(doc_id, np.frombuffer(pieces.encode(text.as_py() or "") + end, dtype=kind))
         if out:
             out.close()
             yield pa.RecordBatch.from_pylist([{"file": TaskContext.get().partitionId(), "path": out.path, "n_docs": len(out.docs), "n_ids": out.starts[-1]}])
 
-    ordered = encoded.repartitionByRange(max(1, math.ceil(total / ids_per_file)), F.asc_nulls_first("doc_id")).sortWithinPartitions(F.asc_nulls_first("doc_id"), "ids")
+    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    order = [F.asc_nulls_first("doc_id"), F.asc_nulls_first("text")]
+    ordered = rows.repartitionByRange(max(1, math.ceil(total / bytes_per_file)), order[0]).sortWithinPartitions(*order)
     files = stage(ordered.mapInArrow(write, "file long, path string, n_docs long, n_ids long"), "token-file-list")
     # One row per file, so one ordered window over them is small.
     before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)

@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
 
 SPACE = np.zeros(256, dtype=bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -69,12 +70,12 @@ class Words:
         self.hashes = mix((sums[self.end] - sums[self.start]) * down[self.start] + (self.end - self.start).astype(np.uint64))
 
 
-def in_slices(texts: Sequence[str | None], most_bytes: int = 1 << 20) -> Iterator[tuple[int, list[bytes]]]:
-    """UTF-8 forms of ``texts`` (null as empty) in runs of about ``most_bytes``,
+def in_slices(texts: pa.Array, most_bytes: int = 1 << 20) -> Iterator[tuple[int, list[bytes]]]:
+    """A column of UTF-8 bytes (null as empty) in runs of about ``most_bytes``,
     each with the position of its first text; a longer text is a run of its own."""
     begin, size, run = 0, 0, []
     for i, text in enumerate(texts):
-        data = text.encode("utf-8", "surrogatepass") if text else b""
+        data = text.as_py() or b""
         if run and size + len(data) > most_bytes:
             yield begin, run
             begin, size, run = i, 0, []

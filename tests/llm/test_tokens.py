@@ -57,7 +57,7 @@ def test_pack_round_trip(width):
 def test_token_files_round_trip(spark, library, tmp_path):
     rows = [(7 * i % 23, t, "x") for i, t in enumerate(ODD)] + [(None, "no id", "x"), (7, "again", "y")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, start string").repartition(5)
-    files = token_files.write_token_files(docs, folder=str(tmp_path / "ids"), ids_per_file=4000)
+    files = token_files.write_token_files(docs, folder=str(tmp_path / "ids"), bytes_per_file=9000)
     assert files.count() > 1
     got = sorted((tuple(r) for r in token_files.read_token_files(files, ids_at_once=100).collect()), key=lambda r: r[1])
     assert [r[0] for r in got] == sorted((r[0] for r in rows), key=lambda d: (d is not None, d))
