@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from pitwall.llm import bpe, near_duplicates, token_files, topk
+from pitwall.llm import archives, bpe, language, near_duplicates, quality, token_files, topk
 from pitwall.sources.tables import read_table
 
 
@@ -20,6 +20,28 @@ def near_duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
     return near_duplicates.near_duplicates(read_table(spark, base, "documents"))
 
 
+def archive_pages(spark: SparkSession, base: str) -> DataFrame:
+    """Write all pages to web archives, store repeated content once, and list the
+    records as read back from the archives."""
+    return archives.read_packages(archives.write_packages(read_table(spark, base, "pages")), with_payload=False)
+
+
+def document_languages(spark: SparkSession, base: str) -> DataFrame:
+    """The language of every document, learned from two thirds of the labelled
+    ones; ``held_out`` marks the third that shows how well that works."""
+    docs = read_table(spark, base, "documents")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(3)) == 1
+    model = language.train(docs.where(~held_out))
+    return language.identify(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def document_quality(spark: SparkSession, base: str) -> DataFrame:
+    """Quality figures of every document and whether to keep it for training."""
+    docs = read_table(spark, base, "documents")
+    ratio = quality.learn_ratio(docs, read_table(spark, base, "labels").where("quality = 1"))
+    return quality.rate_documents(docs, ratio)
+
+
 def encode_and_decode(spark: SparkSession, base: str) -> DataFrame:
     """Token counts and digests of every document's ids and decoded text, to
     compare tokenizer versions or to check a corpus that was tokenised elsewhere."""

@@ -145,8 +145,11 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
     left, right = F.slice("sketches", 1, TABLES), F.slice("sketches", TABLES + 1, TABLES)
     keys = F.flatten(F.transform(left, lambda x: F.transform(right, lambda y: F.xxhash64(x, y))))
     buckets = nodes.select("node", "n", F.explode(keys).alias("key"))
+    # Most keys occur once; only the others are looked at further.
+    shared = buckets.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
+    buckets = stage(buckets.join(shared.select("key"), "key"), "shared-buckets")
     drawn = F.min(F.struct(F.xxhash64("node", "key"), "node", "n"))
-    hubs = buckets.groupBy("key").agg(F.min(F.struct("node", "n")).alias("least"), F.struct(drawn["node"].alias("node"), drawn["n"].alias("n")).alias("drawn"), F.count("*").alias("size")).where("size > 1")
+    hubs = buckets.groupBy("key").agg(F.min(F.struct("node", "n")).alias("least"), F.struct(drawn["node"].alias("node"), drawn["n"].alias("n")).alias("drawn"))
     pairs = buckets.join(hubs, "key").select("node", "n", F.explode(F.array("least", "drawn")).alias("hub")).where("node != hub.node")
     a, b = F.struct("node", "n"), F.struct("hub.node", "hub.n")
     pairs = pairs.select(F.greatest(a, b).alias("x"), F.least(a, b).alias("y")).select(F.col("x.node").alias("a"), F.col("y.node").alias("b"), F.col("x.n").alias("n_a"), F.col("y.n").alias("n_b"))
@@ -166,7 +169,8 @@ def confirmed(pairs: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full sets are similar enough.  Only documents that occur
     in a pair have their sets made again and sent."""
     wanted = pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id"))).distinct()
-    sets = _sets(rows.join(wanted, "id", "left_semi"), sketches=False).dropDuplicates(["id"])
+    # The wanted ids grow with the corpus: joined by sorting at every size, never sent to all tasks.
+    sets = _sets(rows.join(wanted.hint("merge"), "id", "left_semi"), sketches=False).dropDuplicates(["id"])
     sets = stage(sets.select("id", "shingles"), "candidate-sets")
     a = sets.select(F.col("id").alias("a"), F.col("shingles").alias("set_a"))
     b = sets.select(F.col("id").alias("b"), F.col("shingles").alias("set_b"))
