@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from pitwall.llm import archives, bpe, language, near_duplicates, quality, token_files, topk
+from pitwall.llm import archives, bpe, language, near_duplicates, packing, passages, quality, secrets, token_files, topk
 from pitwall.sources.tables import read_table
 
 
@@ -42,6 +42,22 @@ def document_quality(spark: SparkSession, base: str) -> DataFrame:
     return quality.rate_documents(docs, ratio)
 
 
+def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
+    """Place of every document in training sequences of 2048 words."""
+    return packing.pack_documents(read_table(spark, base, "documents"))
+
+
+def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
+    """How many words of every document repeat an earlier passage of 20 words or
+    more, and a digest of what is left without them."""
+    return passages.remove_repeated_passages(read_table(spark, base, "documents")).drop("kept_text")
+
+
+def secret_findings(spark: SparkSession, base: str) -> DataFrame:
+    """Every possible credential in the corpus and whether it is taken for one."""
+    return secrets.scan(read_table(spark, base, "documents"))
+
+
 def encode_and_decode(spark: SparkSession, base: str) -> DataFrame:
     """Token counts and digests of every document's ids and decoded text, to
     compare tokenizer versions or to check a corpus that was tokenised elsewhere."""

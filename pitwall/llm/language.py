@@ -117,8 +117,12 @@ def train(docs: DataFrame, centroids: int = 4, most_texts: int = 1000, margin: f
     langs = [r[0] for r in rows.select(lang_col).distinct().orderBy(lang_col).collect()]
     model = LanguageModel(idf, np.zeros((0, DIM)), [], np.zeros(0))
     for lang in langs:
-        sample = rows.where(F.col(lang_col) == lang).select(F.xxhash64(text_col, id_col).alias("h"), F.col(text_col).alias("text")).orderBy("h", "text").limit(most_texts)
-        counts = np.concatenate([_counts(texts) for _, texts in _runs([r["text"] for r in sample.collect()])])
+        own_rows = rows.where(F.col(lang_col) == lang).select(F.xxhash64(text_col, id_col).alias("h"), F.col(text_col).alias("text"))
+        # First the hash up to which texts are taken, so only that many texts are sent.
+        limit = own_rows.select("h").orderBy("h").limit(most_texts).agg(F.max("h")).first()[0]
+        sample = own_rows.where(F.col("h") <= limit).collect()
+        sample = sorted(sample, key=lambda r: (r["h"], r["text"]))[:most_texts]
+        counts = np.concatenate([_counts(texts) for _, texts in _runs([r["text"] for r in sample])])
         vectors = _vectors(counts, idf)
         own = _clusters(vectors, centroids)
         close = _closeness((vectors @ own.T).max(axis=1), counts)
