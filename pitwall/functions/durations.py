@@ -8,9 +8,9 @@ integer arithmetic; nothing goes through floating point.
 from pyspark.sql import Column, functions as F
 
 # HH:MM:SS:FFFF, exactly two, two, two and four ASCII digits.
-MODERN_PATTERN = r"^[0-9]{2}:[0-9]{2}:[0-9]{2}:[0-9]{4}$"
+MODERN_PATTERN = r"^[0-9]{2}:[0-9]{2}:[0-9]{2}:[0-9]{4}\z"
 # Optional "<d> days ", two-digit hours and minutes, seconds of any width, optional fraction.
-LEGACY_PATTERN = r"^(?:([0-9]+)\s+days\s+)?([0-9]{2}):([0-9]{2}):([0-9]+)(?:\.([0-9]+))?$"
+LEGACY_PATTERN = r"^(?:([0-9]+)\s+days\s+)?([0-9]{2}):([0-9]{2}):([0-9]+)(?:\.([0-9]+))?\z"
 
 
 def _col(c) -> Column:

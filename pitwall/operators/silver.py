@@ -69,11 +69,11 @@ def valid_laps(bronze: DataFrame) -> DataFrame:
 
 def dedupe_records(df: DataFrame, key: str = "record_id") -> DataFrame:
     """One row per ``key``: the earliest copy by producer time, then partition
-    and offset.  ``row_number() == 1`` plans as a partial window group limit
+    and offset, then by content, so every run keeps the same one.  ``row_number() == 1`` plans as a partial window group limit
     before the shuffle, so a key repeated on many rows is reduced map-side."""
     w = Window.partitionBy(key).orderBy(
         F.col("event_timestamp").asc_nulls_last(), F.col("_kafka_partition").asc_nulls_last(),
-        F.col("_kafka_offset").asc_nulls_last())
+        F.col("_kafka_offset").asc_nulls_last(), F.xxhash64(*df.columns))
     return df.withColumn("_copy", F.row_number().over(w)).where(F.col("_copy") == 1).drop("_copy")
 
 

@@ -11,6 +11,7 @@ partitions of touched years, leaving every other file untouched.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from pitwall import schemas
@@ -30,7 +31,23 @@ def split_by_landing(bronze: DataFrame, cutoff: str = DEFAULT_CUTOFF) -> tuple[D
 
 
 def read_silver_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*schemas.SILVER_COLUMNS)
+    """A stored silver table, which may hold no row yet."""
+    try:
+        return spark.read.parquet(path).select(*schemas.SILVER_COLUMNS)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return build_silver(spark.createDataFrame([], schemas.BRONZE)).select(*schemas.SILVER_COLUMNS)
+
+
+def read_gold_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """A stored gold table, which may hold no row yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return gold.GOLD_TABLES[name](build_silver(spark.createDataFrame([], schemas.BRONZE)))
 
 
 def write_silver_table(silver: DataFrame, path: str) -> None:
@@ -43,7 +60,7 @@ def merge_into_silver(spark: SparkSession, increment: DataFrame, silver_path: st
     does not hold yet; existing rows keep their values.  Returns the number of
     rows inserted (0 on a repeated merge)."""
     fresh = build_silver(increment)
-    existing = spark.read.parquet(silver_path).select("record_id")
+    existing = read_silver_table(spark, silver_path).select("record_id")
     inserts = fresh.join(existing, "record_id", "left_anti")
     staged = work_dir(spark, "silver-merge")
     inserts.write.mode("overwrite").parquet(staged)
@@ -84,7 +101,7 @@ def refresh_gold(spark: SparkSession, silver_path: str, gold_root: str, touched:
     silver = _restrict(read_silver_table(spark, silver_path), touched, keep=True)
     for name, build in gold.GOLD_TABLES.items():
         path = f"{gold_root}/{name}"
-        current = spark.read.parquet(path)
+        current = read_gold_table(spark, path, name)
         years = touched.select("race_year").distinct()
         in_years = current.join(years, current["race_year"].eqNullSafe(years["race_year"]), "left_semi")
         kept = _restrict(in_years, touched, keep=False)
@@ -109,5 +126,5 @@ def refresh_gold_for_sessions(spark: SparkSession, base: str, cutoff: str = DEFA
         table.write.mode("overwrite").partitionBy("race_year").parquet(f"{root}/gold/{name}")
     merge_into_silver(spark, increment, f"{root}/silver")
     refresh_gold(spark, f"{root}/silver", f"{root}/gold", touched_sessions(increment))
-    pace = spark.read.parquet(f"{root}/gold/driver_pace")
+    pace = read_gold_table(spark, f"{root}/gold/driver_pace", "driver_pace")
     return pace.select(*schemas.DRIVER_KEY, "avg_lap_time_ms", "fastest_lap_ms", "lap_std_dev_ms", "laps_completed")

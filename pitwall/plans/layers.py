@@ -22,7 +22,7 @@ def build_gold_tables(spark: SparkSession, base: str, files: int | None = 1, out
     """Rebuild silver, then replace the three gold tables one after another.
     Returns one row per gold table with the number of rows written."""
     root = out or work_dir(spark, "gold")
-    silver = build_silver_laps(spark, base, out=f"{root}/silver")
+    silver = build_silver_laps(spark, base, files, out=f"{root}/silver")
     written = write_gold(gold.build_gold(silver), f"{root}/gold", files)
     counts = None
     for name, path in written.items():

@@ -170,4 +170,5 @@ def streaming_bad_messages(spark: SparkSession, base: str) -> DataFrame:
     root = work_dir(spark, "stream-dlq")
     ingest_bronze(spark, _topic(spark, base, root), f"{root}/bronze", f"{root}/checkpoints",
                   max_per_trigger=1, dead_letter_path=f"{root}/dead_letter")
-    return spark.read.parquet(f"{root}/dead_letter").select("partition", "offset", "timestamp", "value", "reason")
+    kinds = "partition int, offset long, timestamp timestamp, value string, reason string"
+    return spark.read.schema(kinds).parquet(f"{root}/dead_letter")

@@ -55,11 +55,11 @@ def read_silver(spark: SparkSession, path: str) -> DataFrame:
 
 def write_gold(tables: dict[str, DataFrame], base_path: str, files: int | None = 1) -> dict[str, str]:
     """Replace each gold table in turn (not atomically across tables).
-    Gold tables are small aggregates, so ``coalesce`` merges their output
-    without another shuffle."""
+    The aggregation runs in parallel; only its small result is gathered in
+    ``files`` files."""
     written = {}
     for name, df in tables.items():
-        out = df.coalesce(files) if files is not None else df
+        out = df.repartition(files) if files is not None else df
         path = f"{base_path.rstrip('/')}/{name}"
         out.write.mode("overwrite").parquet(path)
         written[name] = path

@@ -53,7 +53,7 @@ class LapTopic:
         applied by the ingest job (see :mod:`pitwall.streaming.ingest`)."""
         if self.is_kafka:
             reader = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", self.bootstrap_servers)
-                      .option("subscribe", self.name).option("failOnDataLoss", "false"))
+                      .option("subscribe", self.name))
             if isinstance(starting, dict):
                 starting = json.dumps({self.name: {str(p): o for p, o in starting.items()}})
             reader = reader.option("startingOffsets", starting)
@@ -79,7 +79,7 @@ class LapTopic:
         part = F.pmod(F.xxhash64(*[F.col(k) for k in schemas.SESSION_KEY]), F.lit(self.partitions)).cast("int")
         msgs = records.withColumns({"partition": part, "_order": order, "value": value.cast("binary")})
         if self.is_kafka:
-            (msgs.select(F.col("value"), F.lit(self.name).alias("topic")).write.format("kafka")
+            (kafka_records(msgs, self.name).write.format("kafka")
              .option("kafka.bootstrap.servers", self.bootstrap_servers).save())
             return msgs
         spark = records.sparkSession
@@ -112,6 +112,13 @@ class LapTopic:
         return existing.groupBy("partition").agg((F.max("offset") + 1).alias("_next"))
 
 
+def kafka_records(messages: DataFrame, name: str) -> DataFrame:
+    """What is sent to the broker: every message names its partition, and a
+    session's messages are sent by one task in their order."""
+    ordered = messages.repartition("partition", *schemas.SESSION_KEY).sortWithinPartitions(*schemas.SESSION_KEY, "_order")
+    return ordered.select("value", F.lit(name).alias("topic"), "partition")
+
+
 def stage_topic(records: DataFrame, path: str, segments: int = 8) -> LapTopic:
     """Copy stored topic records (Kafka layout) onto a file topic at ``path``
     as ``segments`` Parquet segments in offset order, so a stream replays them
