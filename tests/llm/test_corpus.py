@@ -93,6 +93,8 @@ def test_repeated_rows_and_missing_ids(spark):
     got = sorted((r.doc_id or 0, r.n_removed) for r in passages.remove_repeated_passages(rows).collect())
     assert got == [(0, 0), (1, 30), (1, 30), (2, 30)]
     assert near_duplicates.near_duplicates(rows).count() == 4
+    # A row that is stored twice does not repeat itself.
+    assert [r.n_removed for r in passages.remove_repeated_passages(rows.where("doc_id = 1").union(rows.where("doc_id = 1"))).collect()] == [0] * 4
 
 
 def test_packing(docs):
