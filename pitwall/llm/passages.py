@@ -5,10 +5,10 @@ somewhere earlier: in a document with a smaller id, or before in the same one.
 What is left of a repeated passage is its first occurrence.
 
 Windows are compared by 64-bit fingerprints, dealt over buckets that fit in
-memory.  Each batch of documents first settles its own repeats: only the first
-occurrence of a window in the batch can be the first of all, the others are
-certain to go.  So a passage found in a third of all documents reaches its
-bucket once per batch, not once per document.
+memory.  Every few megabytes of documents first settle their own repeats: only
+the first occurrence of a window among them can be the first of all, the others
+are certain to go.  So a passage found in a third of all documents reaches its
+bucket once per such piece, not once per document.
 
 A bucket answers with one row for each group of documents, and a group turns the
 windows that go into runs of words, one row for each document.
@@ -21,12 +21,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
-from pitwall.llm.words import Words, in_slices, mix, windows
+from pitwall.llm.words import Words, in_slices, mix, windows, word_ranges
 
 WINDOW = 20
 
+#: Bytes of text whose windows are held in memory together.
+PIECE = 4 << 20
+
 _COLUMNS = ("ids", "tags", "counts", "starts", "hashes")
 _DEALT = "key int, " + ", ".join(f"{name} binary" for name in _COLUMNS)
 
@@ -83,12 +87,21 @@ def _group_of(id_: np.ndarray, tag: np.ndarray, groups: int) -> np.ndarray:
     return (mix(id_.view(np.uint64) ^ mix(tag.astype(np.uint64))) % np.uint64(groups)).astype(np.int32)
 
 
+def _in_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``PIECE`` bytes of text; a longer text is not split."""
+    for batch in batches:
+        size = np.cumsum(pc.fill_null(pc.binary_length(batch.column(2)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+        bounds = np.append(np.flatnonzero(np.diff(size // PIECE, prepend=-1)), len(size))
+        for a, b in zip(bounds, bounds[1:]):
+            yield batch.slice(a, b - a)
+
+
 def _fingerprints(docs: DataFrame, buckets: int) -> DataFrame:
     """Windows of all documents by bucket.  Keys from ``buckets`` on are groups of
     documents, with windows that are already known to go."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _in_pieces(batches):
             ids, tags = batch.column(0).to_numpy(), batch.column(1).to_numpy().astype(np.uint32)
             order = np.lexsort((tags, ids))
             # Rows that repeat an id and its text are one document.
@@ -174,7 +187,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
                 n, kept = len(words), text
                 if runs.is_valid:
                     # Each removed run goes up to the next word that stays.
-                    begin = np.append(Words([text]).start, len(text))
+                    begin = np.append(word_ranges(np.frombuffer(text + b"\n", dtype=np.uint8))[0], len(text))
                     pieces = np.concatenate(([0], begin[runs.values.to_numpy()], [len(text)])).reshape(-1, 2)
                     kept = b"".join(text[a:b] for a, b in pieces)
                     words = kept.split()

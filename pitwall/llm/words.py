@@ -47,6 +47,15 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
+def word_ranges(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word of a text, given as bytes that end in white space, begins and ends."""
+    gap = SPACE[text]
+    edges = np.flatnonzero(gap[1:] != gap[:-1]) + 1
+    if not gap[0]:
+        edges = np.concatenate((np.zeros(1, dtype=edges.dtype), edges))
+    return edges[0::2], edges[1::2]
+
+
 class Words:
     """Words of several texts: ``hashes`` in text order, ``first[i]:first[i+1]``
     the words of text ``i``, and the byte range ``start:end`` of each word in
@@ -56,11 +65,7 @@ class Words:
         self.data = b"\n".join(texts) + b"\n"
         buf = np.frombuffer(self.data, dtype=np.uint8)
         self.bytes = LOWER[buf] if lower else buf
-        gap = SPACE[buf]
-        edges = np.flatnonzero(gap[1:] != gap[:-1]) + 1
-        if not gap[0]:
-            edges = np.concatenate((np.zeros(1, dtype=edges.dtype), edges))
-        self.start, self.end = edges[0::2], edges[1::2]
+        self.start, self.end = word_ranges(buf)
         lengths = np.fromiter((len(t) + 1 for t in texts), dtype=np.int64, count=len(texts))
         self.text_start = np.concatenate((np.zeros(1, dtype=np.int64), np.cumsum(lengths)))
         self.first = np.searchsorted(self.start, self.text_start)
