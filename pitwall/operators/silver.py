@@ -67,13 +67,20 @@ def valid_laps(bronze: DataFrame) -> DataFrame:
     return type_laps(bronze).where(is_valid())
 
 
-def dedupe_records(df: DataFrame, key: str = "record_id") -> DataFrame:
+#: What tells apart copies with the same time, partition and offset.  Without the
+#: sector times, so that jobs that don't use those needn't read them.
+TIE_COLUMNS = ["race_year", "race_round", "session", "driver_id", "lap_number", "lap_time_ms", "tire_compound"]
+
+
+def dedupe_records(df: DataFrame, key: str = "record_id", ties: list[str] | None = None) -> DataFrame:
     """One row per ``key``: the earliest copy by producer time, then partition
-    and offset, then by content, so every run keeps the same one.  ``row_number() == 1`` plans as a partial window group limit
-    before the shuffle, so a key repeated on many rows is reduced map-side."""
+    and offset, then by the content of the columns ``ties`` (all if None), so
+    every run keeps the same values of those.  ``row_number() == 1`` plans as a
+    partial window group limit before the shuffle, so a key repeated on many
+    rows is reduced map-side."""
     w = Window.partitionBy(key).orderBy(
         F.col("event_timestamp").asc_nulls_last(), F.col("_kafka_partition").asc_nulls_last(),
-        F.col("_kafka_offset").asc_nulls_last(), F.xxhash64(*df.columns))
+        F.col("_kafka_offset").asc_nulls_last(), F.xxhash64(*(ties or df.columns)))
     return df.withColumn("_copy", F.row_number().over(w)).where(F.col("_copy") == 1).drop("_copy")
 
 
@@ -97,4 +104,4 @@ def project_silver(df: DataFrame) -> DataFrame:
 
 def build_silver(bronze: DataFrame) -> DataFrame:
     """Typed, validated, de-duplicated silver laps from bronze rows."""
-    return project_silver(dedupe_records(valid_laps(bronze)))
+    return project_silver(dedupe_records(valid_laps(bronze), ties=TIE_COLUMNS))
