@@ -61,7 +61,10 @@ def _unit(rows: np.ndarray) -> np.ndarray:
 
 
 def _vectors(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
-    return _unit(np.log1p(counts) * idf)
+    rows = np.log1p(counts)
+    rows *= idf
+    rows /= np.maximum(np.sqrt(np.einsum("ij,ij->i", rows, rows)), 1e-12)[:, None]
+    return rows
 
 
 def _closeness(cosine: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -96,7 +99,7 @@ def train(docs: DataFrame, centroids: int = 4, most_texts: int = 1000, margin: f
 
     Document frequencies count every document given.  Centroids are fitted on at
     most ``most_texts`` documents per language, those with the smallest hashes of
-    text and id.  A text is accepted from ``margin`` times the closeness that 99 per
+    text and id, a repeated row once.  A text is accepted from ``margin`` times the closeness that 99 per
     cent of the training texts reach.  Rows without text or language are ignored;
     without any row the model knows no language."""
     rows = docs.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
@@ -112,15 +115,15 @@ def train(docs: DataFrame, centroids: int = 4, most_texts: int = 1000, margin: f
     sums = rows.select(text_col).mapInArrow(frequencies, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
     found = np.zeros(DIM + 1)
     found[sums["bucket"].to_numpy()] = sums["n"].to_numpy()
-    idf = np.log((1 + found[-1]) / (1 + found[:-1])) + 0.1
+    idf = (np.log((1 + found[-1]) / (1 + found[:-1])) + 0.1).astype(np.float32)
 
     langs = [r[0] for r in rows.select(lang_col).distinct().orderBy(lang_col).collect()]
     model = LanguageModel(idf, np.zeros((0, DIM)), [], np.zeros(0))
     for lang in langs:
         own_rows = rows.where(F.col(lang_col) == lang).select(F.xxhash64(text_col, id_col).alias("h"), F.col(text_col).alias("text"))
         # First the hash up to which texts are taken, so only that many texts are sent.
-        limit = own_rows.select("h").orderBy("h").limit(most_texts).agg(F.max("h")).first()[0]
-        sample = own_rows.where(F.col("h") <= limit).collect()
+        limit = own_rows.select("h").distinct().orderBy("h").limit(most_texts).agg(F.max("h")).first()[0]
+        sample = own_rows.where(F.col("h") <= limit).dropDuplicates(["h"]).collect()
         sample = sorted(sample, key=lambda r: (r["h"], r["text"]))[:most_texts]
         counts = np.concatenate([_counts(texts) for _, texts in _runs([r["text"] for r in sample])])
         vectors = _vectors(counts, idf)
