@@ -16,8 +16,9 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 #: n-grams are counted in 2^BUCKET_BITS buckets.
 BUCKET_BITS = 13
@@ -117,22 +118,31 @@ def train(docs: DataFrame, centroids: int = 4, most_texts: int = 1000, margin: f
     found[sums["bucket"].to_numpy()] = sums["n"].to_numpy()
     idf = (np.log((1 + found[-1]) / (1 + found[:-1])) + 0.1).astype(np.float32)
 
-    langs = [r[0] for r in rows.select(lang_col).distinct().orderBy(lang_col).collect()]
-    model = LanguageModel(idf, np.zeros((0, DIM)), [], np.zeros(0))
-    for lang in langs:
-        own_rows = rows.where(F.col(lang_col) == lang).select(F.xxhash64(text_col, id_col).alias("h"), F.col(text_col).alias("text"))
-        # First the hash up to which texts are taken, so only that many texts are sent.
-        limit = own_rows.select("h").distinct().orderBy("h").limit(most_texts).agg(F.max("h")).first()[0]
-        sample = own_rows.where(F.col("h") <= limit).dropDuplicates(["h"]).collect()
-        sample = sorted(sample, key=lambda r: (r["h"], r["text"]))[:most_texts]
-        counts = np.concatenate([_counts(texts) for _, texts in _runs([r["text"] for r in sample])])
+    hashed = rows.select(F.col(lang_col).cast("string").alias("lang"), F.xxhash64(text_col, id_col).alias("h"), F.col(text_col).alias("text"))
+    # First the hash up to which a language's texts are taken, so only that many texts are moved.
+    first = F.row_number().over(Window.partitionBy("lang").orderBy("h"))
+    limits = hashed.select("lang", "h").distinct().withColumn("place", first).where(F.col("place") <= most_texts).groupBy("lang").agg(F.max("h").alias("last"))
+    sample = hashed.join(limits, "lang").where("h <= last").select("lang", "h", "text").dropDuplicates(["lang", "h"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for begin, texts in _runs(batch.column(2).to_pylist()):
+                grams = pa.array([row.tobytes() for row in _counts(texts)], pa.binary())
+                yield pa.RecordBatch.from_arrays([batch.column(i).slice(begin, len(texts)) for i in (0, 1)] + [grams], names=["lang", "h", "grams"])
+
+    def fit(own: pd.DataFrame) -> pd.DataFrame:
+        counts = np.frombuffer(b"".join(own.sort_values("h")["grams"]), dtype=np.float32).reshape(-1, DIM)
         vectors = _vectors(counts, idf)
-        own = _clusters(vectors, centroids)
-        close = _closeness((vectors @ own.T).max(axis=1), counts)
-        model.centroids = np.concatenate((model.centroids, own))
-        model.languages += [lang] * len(own)
-        model.least = np.append(model.least, np.full(len(own), margin * np.quantile(close, 0.01)))
-    return model
+        found = _clusters(vectors, centroids)
+        least = margin * np.quantile(_closeness((vectors @ found.T).max(axis=1), counts), 0.01)
+        return pd.DataFrame({"lang": own["lang"].iloc[0], "place": range(len(found)), "centroid": [c.astype(np.float32).tobytes() for c in found], "least": least})
+
+    # A group holds at most ``most_texts`` vectors; the driver gets the centroids alone.
+    fitted = (sample.mapInArrow(count, "lang string, h long, grams binary").groupBy("lang")
+              .applyInPandas(fit, "lang string, place int, centroid binary, least double").collect())
+    fitted.sort(key=lambda r: (r["lang"], r["place"]))
+    return LanguageModel(idf, np.frombuffer(b"".join(r["centroid"] for r in fitted), dtype=np.float32).reshape(-1, DIM),
+                         [r["lang"] for r in fitted], np.array([r["least"] for r in fitted]))
 
 
 def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
