@@ -120,8 +120,13 @@ def train(docs: DataFrame, centroids: int = 4, most_texts: int = 1000, margin: f
 
     hashed = rows.select(F.col(lang_col).cast("string").alias("lang"), F.xxhash64(text_col, id_col).alias("h"), F.col(text_col).alias("text"))
     # First the hash up to which a language's texts are taken, so only that many texts are moved.
-    first = F.row_number().over(Window.partitionBy("lang").orderBy("h"))
-    limits = hashed.select("lang", "h").distinct().withColumn("place", first).where(F.col("place") <= most_texts).groupBy("lang").agg(F.max("h").alias("last"))
+    # The smallest hashes of 64 parts come first: a common language is no single task's work.
+    least = hashed.select("lang", "h", F.pmod("h", F.lit(64)).alias("part")).distinct()
+    for keys in (["lang", "part"], ["lang"]):
+        place = F.row_number().over(Window.partitionBy(*keys).orderBy("h"))
+        least = least.withColumn("place", place).where(F.col("place") <= most_texts).drop("place")
+    # One row per language, so it can be broadcast at any size of the corpus.
+    limits = F.broadcast(least.groupBy("lang").agg(F.max("h").alias("last")))
     sample = hashed.join(limits, "lang").where("h <= last").select("lang", "h", "text").dropDuplicates(["lang", "h"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
