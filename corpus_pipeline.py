@@ -37,9 +37,8 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that occur in an earlier document."""
-    cut = passages.remove_repeated_passages(docs).where("n_removed > 0").select(F.col("doc_id").alias("__cut"), F.col("kept_text").alias("__text"))
-    joined = docs.join(cut, F.col("doc_id") == F.col("__cut"), "left")
-    return _with_text(joined.withColumn("__text", F.coalesce("__text", "text")), "__text").select(docs.columns)
+    cut = passages.remove_repeated_passages(docs, carry=[c for c in docs.columns if c != "text"])
+    return _with_text(cut.select("row.*", "kept_text"), "kept_text").select(docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -17,12 +17,13 @@ windows that go into runs of words, one row for each document.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
+from pyspark.sql.types import StructType
 
 from pitwall.llm.words import Words, in_slices, mix, windows, word_ranges
 
@@ -160,28 +161,32 @@ def _removed_runs(group: pa.Table) -> pa.Table:
     return pa.table({"id": id_[at], "tag": tag[at].astype(np.int64), "runs": pa.ListArray.from_arrays(offsets, runs)})
 
 
-def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", windows_per_bucket: int = 2_000_000) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", windows_per_bucket: int = 2_000_000,
+                             carry: Sequence[str] = ()) -> DataFrame:
     """Per row: ``doc_id``, ``n_words``, ``n_removed``, ``kept_sha256`` (of the kept
     words joined by one space) and ``kept_text`` (the text without the removed
     words, other white space as it was; null if the text is null).
 
     All windows are judged on the input.  A null text has no words.  Rows without
     an id come before all others; rows that share an id are ordered by a checksum
-    of their text, and exact repeats of a row count as one document.  Other
-    columns are ignored, an empty table gives an empty result."""
+    of their text, and exact repeats of a row count as one document.  The columns
+    named in ``carry`` come along unchanged in a struct ``row``, so a caller who
+    wants them needs no further join; others are ignored.  An empty table gives an
+    empty result."""
     text = F.col(text_col).cast("binary")
-    rows = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(-(1 << 63))).alias("id"), F.coalesce(F.crc32(text), F.lit(0)).alias("tag"), text.alias("text"))
+    rows = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(-(1 << 63))).alias("id"), F.coalesce(F.crc32(text), F.lit(0)).alias("tag"), text.alias("text"),
+                       *([F.struct(*(F.col(f"`{c}`") for c in carry)).alias("row")] if carry else []))
     # About one window per six bytes of text.
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(1, size // (6 * windows_per_bucket))
-    dealt = _fingerprints(rows, buckets)
+    dealt = _fingerprints(rows.select("id", "tag", "text"), buckets)
     later = dealt.groupBy("key").applyInArrow(lambda group: _later_windows(group, buckets), _DEALT.removesuffix(", hashes binary"))
     runs = later.groupBy("key").applyInArrow(_removed_runs, "id long, tag long, runs array<int>")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out: dict[str, list] = {"doc_id": [], "n_words": [], "n_removed": [], "kept_sha256": [], "kept_text": []}
-            for id_, text, runs in zip(*batch.columns):
+            for id_, text, runs in zip(*batch.columns[:3]):
                 text, id_ = text.as_py(), id_.as_py()
                 words = (text or b"").split()
                 n, kept = len(words), text
@@ -196,7 +201,10 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
                 out["n_removed"].append(n - len(words))
                 out["kept_sha256"].append(hashlib.sha256(b" ".join(words)).hexdigest())
                 out["kept_text"].append(None if kept is None else kept.decode("utf-8", "replace"))
-            yield pa.RecordBatch.from_pydict(out, schema=pa.schema({"doc_id": pa.int64(), "n_words": pa.int64(), "n_removed": pa.int64(), "kept_sha256": pa.string(), "kept_text": pa.string()}))
+            types = [pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.string()]
+            columns = [pa.array(values, t) for values, t in zip(out.values(), types)]
+            yield pa.RecordBatch.from_arrays(columns + batch.columns[3:], names=[*out, *["row"] * bool(carry)])
 
-    joined = rows.join(runs, ["id", "tag"], "left").select("id", "text", "runs")
-    return joined.mapInArrow(cut, "doc_id long, n_words long, n_removed long, kept_sha256 string, kept_text string")
+    joined = rows.join(runs, ["id", "tag"], "left").select("id", "text", "runs", *rows.columns[3:])
+    result = StructType.fromDDL("doc_id long, n_words long, n_removed long, kept_sha256 string, kept_text string")
+    return joined.mapInArrow(cut, StructType(result.fields + [f for f in joined.schema if f.name == "row"]))
