@@ -7,6 +7,8 @@ race-time order, which is the order a live feed would publish them in.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 from pitwall.functions.durations import format_duration_us
@@ -92,13 +94,16 @@ def message_json(records: DataFrame) -> Column:
     return F.to_json(payload, {"ignoreNullFields": "false"})
 
 
-def replay_schedule(laps: DataFrame, start: Column, speed_factor: float = 0.02) -> DataFrame:
-    """Replay timing: each message waits ``gap * speed_factor`` after the
-    previous one, so it is due at ``start + race_time * speed_factor``."""
-    return laps.withColumns({
-        "delay_us": (F.col("gap_us") * F.lit(speed_factor)).cast("bigint"),
-        "emit_at": F.timestamp_micros(F.unix_micros(start) + (F.col("race_time_us") * F.lit(speed_factor)).cast("bigint")),
-    })
+def replay_schedule(source: DataFrame, start: Column, speed_factor: float = 0.02) -> DataFrame:
+    """Timed replay of every session from ``start``: a lap message is due at its
+    race time times ``speed_factor``, ``delay_ms`` after the one before.  Decimal
+    arithmetic keeps due times exact to the microsecond."""
+    due_us = F.floor(F.col("race_time_us").cast("decimal(19,0)") * F.lit(Decimal(str(speed_factor)))).cast("long")
+    return race_ordered_laps(source).select(
+        *SESSION_KEY, "seq", "driver", "lap_number",
+        record_id("race_year", "race_round", "session", "driver", "lap_number", format_duration_us("lap_time_us")).alias("record_id"),
+        (F.col("gap_us") * F.lit(float(speed_factor)) / 1000).alias("delay_ms"),
+        F.timestamp_micros(F.unix_micros(start) + due_us).alias("emit_at"))
 
 
 _COMPLETE = " AND ".join(f"{c} IS NOT NULL" for c in LAP_FIELDS)

@@ -294,6 +294,72 @@ FROM silver GROUP BY ALL HAVING count(*) >= 2
 """)
 
 
+def representative_laps(silver: DataFrame, threshold: float = 1.07) -> DataFrame:
+    """Laps within ``threshold`` times the driver's best lap of the session."""
+    laps = with_group_aggregates(silver, DRIVER_KEY, {"_best": F.min("lap_time_ms")})
+    return laps.where(F.col("lap_time_ms") <= F.lit(threshold) * F.col("_best")).drop("_best")
+
+
+def sector_consistency(silver: DataFrame, threshold: float = 1.07) -> DataFrame:
+    """Per session and driver, over representative laps: the deviation of each
+    sector time, the mean time lost to the driver's own best in it, and the
+    sector where that loss is largest."""
+    sectors = (1, 2, 3)
+    laps = representative_laps(silver.select(*DRIVER_KEY, "lap_time_ms", *(f"sector{i}_ms" for i in sectors)), threshold)
+    spread = laps.groupBy(*DRIVER_KEY).agg(
+        F.count(F.lit(1)).alias("laps"),
+        *(F.stddev_samp(f"sector{i}_ms").alias(f"sector{i}_std_ms") for i in sectors),
+        *((F.avg(f"sector{i}_ms") - F.min(f"sector{i}_ms")).alias(f"sector{i}_loss_ms") for i in sectors))
+    losses = [F.col(f"sector{i}_loss_ms") for i in sectors]
+    largest = F.greatest(*losses)
+    return spread.withColumn("weakest_sector", F.coalesce(*(F.when(loss == largest, F.lit(i)) for i, loss in zip(sectors, losses))))
+
+
+SECTOR_CONSISTENCY_SQL = over_silver("""
+, b AS (SELECT *, min(lap_time_ms) OVER (PARTITION BY race_year, race_round, session, driver) AS best FROM silver),
+s AS (SELECT race_year, race_round, session, driver, count(*) AS laps,
+       stddev_samp(sector1_ms) AS sector1_std_ms, stddev_samp(sector2_ms) AS sector2_std_ms, stddev_samp(sector3_ms) AS sector3_std_ms,
+       avg(sector1_ms) - min(sector1_ms) AS sector1_loss_ms, avg(sector2_ms) - min(sector2_ms) AS sector2_loss_ms,
+       avg(sector3_ms) - min(sector3_ms) AS sector3_loss_ms
+FROM b WHERE lap_time_ms <= 1.07 * best GROUP BY ALL)
+SELECT *, CASE greatest(sector1_loss_ms, sector2_loss_ms, sector3_loss_ms)
+       WHEN sector1_loss_ms THEN 1 WHEN sector2_loss_ms THEN 2 WHEN sector3_loss_ms THEN 3 END AS weakest_sector
+FROM s
+""")
+
+
+def fuel_corrected_pace(silver: DataFrame, threshold: float = 1.07) -> DataFrame:
+    """Driver pace without the trend that all cars of a session share as they
+    burn fuel: one slope per session over the lap number, fitted by least squares
+    with a level of its own for every driver.
+
+    Deviations from each driver's means give the slope, so sums per driver
+    are all that is needed of the laps."""
+    laps = representative_laps(silver.select(*DRIVER_KEY, "lap_number", "lap_time_ms"), threshold)
+    drivers = laps.groupBy(*DRIVER_KEY).agg(
+        F.count(F.lit(1)).alias("laps"), F.avg("lap_time_ms").alias("avg_ms"), F.avg("lap_number").alias("_lap"),
+        (F.covar_pop("lap_number", "lap_time_ms") * F.count(F.lit(1))).alias("_xy"),
+        (F.var_pop("lap_number") * F.count(F.lit(1))).alias("_xx"))
+    both = with_group_aggregates(drivers, SESSION_KEY, {
+        "trend_ms_per_lap": F.coalesce(F.try_divide(F.sum("_xy"), F.sum("_xx")), F.lit(0.0)),
+        "_middle": F.sum(F.col("_lap") * F.col("laps")) / F.sum("laps")})
+    corrected = F.col("avg_ms") - F.col("trend_ms_per_lap") * (F.col("_lap") - F.col("_middle"))
+    return both.select(*DRIVER_KEY, "laps", "avg_ms", corrected.alias("corrected_avg_ms"), "trend_ms_per_lap")
+
+
+FUEL_CORRECTED_PACE_SQL = over_silver("""
+, b AS (SELECT *, min(lap_time_ms) OVER (PARTITION BY race_year, race_round, session, driver) AS best FROM silver),
+r AS (SELECT *, lap_number - avg(lap_number) OVER d AS x, lap_time_ms - avg(lap_time_ms) OVER d AS y,
+       avg(lap_number) OVER (PARTITION BY race_year, race_round, session) AS middle
+    FROM b WHERE lap_time_ms <= 1.07 * best WINDOW d AS (PARTITION BY race_year, race_round, session, driver)),
+t AS (SELECT *, coalesce(sum(x * y) OVER s / nullif(sum(x * x) OVER s, 0), 0) AS trend
+    FROM r WINDOW s AS (PARTITION BY race_year, race_round, session))
+SELECT race_year, race_round, session, driver, count(*) AS laps, avg(lap_time_ms) AS avg_ms,
+       avg(lap_time_ms - trend * (lap_number - middle)) AS corrected_avg_ms, any_value(trend) AS trend_ms_per_lap
+FROM t GROUP BY ALL
+""")
+
+
 def clean_driver_pace(silver: DataFrame, threshold: float = 1.07) -> DataFrame:
     """Driver pace over representative laps: those within ``threshold`` times
     the driver's best lap of the session."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from pitwall.operators import approx, gold, laps, sessions
 from pitwall.plans.common import bronze_rows, materialize, silver_laps
@@ -97,6 +97,21 @@ def clean_driver_pace(spark: SparkSession, base: str, threshold: float = 1.07) -
     return sessions.clean_driver_pace(silver_laps(spark, base), threshold)
 
 
+def sector_consistency(spark: SparkSession, base: str, threshold: float = 1.07) -> DataFrame:
+    """Where each driver loses time: spread of the sector times per session."""
+    return sessions.sector_consistency(silver_laps(spark, base), threshold)
+
+
+def fuel_corrected_pace(spark: SparkSession, base: str, threshold: float = 1.07) -> DataFrame:
+    """Driver pace without the session's trend over the lap number."""
+    return sessions.fuel_corrected_pace(silver_laps(spark, base), threshold)
+
+
+def replay_schedule(spark: SparkSession, base: str, start: str = "2026-01-01T00:00:00Z", speed_factor: float = 0.02) -> DataFrame:
+    """When to send each lap message in a timed replay of all sessions."""
+    return laps.replay_schedule(read_table(spark, base, "lap_source"), F.to_timestamp(F.lit(start)), speed_factor)
+
+
 def lap_completion_gaps(spark: SparkSession, base: str) -> DataFrame:
     """Race time at each lap completion and the gap to the previous one."""
     return laps.lap_completion_gaps(read_table(spark, base, "lap_source"))

@@ -63,6 +63,8 @@ def test_positions_gained_and_stints_are_consistent(spark, sf001):
     (analytics.personal_best_deltas, sessions.PERSONAL_BEST_DELTAS_SQL),
     (analytics.tire_stints, sessions.TIRE_STINTS_SQL),
     (analytics.stint_degradation, sessions.STINT_DEGRADATION_SQL),
+    (analytics.sector_consistency, sessions.SECTOR_CONSISTENCY_SQL),
+    (analytics.fuel_corrected_pace, sessions.FUEL_CORRECTED_PACE_SQL),
     (analytics.driver_consistency_ranking, sessions.DRIVER_CONSISTENCY_RANKING_SQL),
 ])
 def test_ordered_analytics_match_sql(spark, sf01, job, sql):
