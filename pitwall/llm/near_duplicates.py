@@ -5,20 +5,22 @@ their sets have a Jaccard similarity of at least ``percent`` / 100, confirmed on
 the full sets, and groups are the connected components of those links.
 
 Candidates come from hash tables.  Instead of fresh minhashes for every table,
-two small collections of sketches are made and each table's key combines one
-sketch of either collection: ``TABLES`` squared keys from 2 * ``TABLES`` sketches.
-A pair with similarity s shares a key with probability
-(1 - (1 - s^ROWS)^TABLES)^2, which is 0.9999 at s = 0.85.
+two small collections of t sketches are made and each table's key combines one
+sketch of either collection: t squared keys from 2 * t sketches.  A pair with
+similarity s shares a key with probability (1 - (1 - s^ROWS)^t)^2; t is chosen to
+make that 0.9999 for the least similarity that counts.
 
 Equal sets are folded into one node first.  In each table bucket every node is
-paired with two hubs, the smallest id and one drawn by hash, never with all
-others, so candidates grow with the number of documents even where thousands are
-near copies of one text.  Every table draws anew: members of a group that are
-linked only with each other meet as hub and member in some of the tables.
+first paired with two hubs, the smallest id and one drawn by hash, which joins most
+of a large group at little cost.  Buckets whose members are then still in several
+components hold pairs that no hub has settled.  Their members are compared by their
+rarest shingles: similar sets must share one of them, and only pairs from different
+components are looked at, so thousands of near copies of one text do not all meet.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,9 +31,15 @@ from pitwall.llm.words import Words, in_slices, mix, windows
 from pitwall.sources.tables import stage
 
 SHINGLE = 5
-#: Sketches in each of the two collections, and minhashes in a sketch.
-TABLES, ROWS = 8, 2
-_SEEDS = np.random.default_rng(77).integers(1, 1 << 63, size=2 * TABLES * ROWS, dtype=np.uint64) | np.uint64(1)
+#: Minhashes in a sketch.
+ROWS = 2
+
+
+def sketches_needed(percent: int) -> int:
+    """Sketches in each of the two collections, for sets that are ``percent`` alike
+    to share a key with probability 0.9999."""
+    missed = 1 - (percent / 100) ** ROWS
+    return max(1, math.ceil(math.log(5e-5) / math.log(missed))) if missed > 0 else 1
 
 
 def shingle_sets(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -61,10 +69,11 @@ def _sequence(hashes: np.ndarray) -> np.uint64:
     return value[0]
 
 
-def _sketches(shingles: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Per text, 2 * TABLES sketches of ROWS minhashes; texts must have shingles."""
-    out = np.zeros((len(first) - 1, 2 * TABLES), dtype=np.uint64)
-    for i, seed in enumerate(_SEEDS):
+def _sketches(shingles: np.ndarray, first: np.ndarray, width: int) -> np.ndarray:
+    """Per text, ``width`` sketches of ROWS minhashes; texts must have shingles."""
+    out = np.zeros((len(first) - 1, width), dtype=np.uint64)
+    seeds = np.random.default_rng(77).integers(1, 1 << 63, size=width * ROWS, dtype=np.uint64) | np.uint64(1)
+    for i, seed in enumerate(seeds):
         # A multiplication and a shift reorder well-mixed hashes at random.
         h = shingles * seed
         least = np.minimum.reduceat(h ^ (h >> np.uint64(32)), first[:-1])
@@ -72,9 +81,10 @@ def _sketches(shingles: np.ndarray, first: np.ndarray) -> np.ndarray:
     return out
 
 
-def _sets(rows: DataFrame, sketches: bool) -> DataFrame:
+def _sets(rows: DataFrame, sketches: int = 0) -> DataFrame:
     """``id``, ``n`` (set size) and ``set_a``, ``set_b`` (a 128-bit hash of the set),
-    with ``sketches`` of each document; or ``id`` and ``shingles``, the set as 32-bit hashes."""
+    with so many ``sketches`` of each document; or, without sketches, ``id``, ``n``
+    and ``shingles``, the set as 32-bit hashes."""
     names = ["id", "n", "set_a", "set_b", "sketches"] if sketches else ["id", "n", "shingles"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,14 +99,14 @@ def _sets(rows: DataFrame, sketches: bool) -> DataFrame:
                 else:
                     full = np.flatnonzero(sizes)
                     sums = np.zeros((2, len(texts)), dtype=np.uint64)
-                    table = np.zeros((len(texts), 2 * TABLES), dtype=np.uint64)
+                    table = np.zeros((len(texts), sketches), dtype=np.uint64)
                     if len(full):
                         bounds = np.append(first[:-1][full], first[-1])
                         sums[:, full] = [np.add.reduceat(x, bounds[:-1]) for x in (shingles, mix(shingles))]
-                        table[full] = _sketches(shingles, bounds)
+                        table[full] = _sketches(shingles, bounds, sketches)
                     flat = pa.array(table.reshape(-1).view(np.int64))
                     columns += [pa.array(x.view(np.int64)) for x in sums]
-                    columns.append(pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1) * 2 * TABLES, pa.int32()), flat))
+                    columns.append(pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1) * sketches, pa.int32()), flat))
                 yield pa.RecordBatch.from_arrays(columns, names=names)
 
     kinds = "set_a long, set_b long, sketches array<long>" if sketches else "shingles array<int>"
@@ -136,13 +146,14 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
     kept.  Rows without an id are kept only if nothing else has their set; rows
     that share an id are one document as regards links.  Other columns are ignored."""
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
-    sets = stage(_sets(rows, sketches=True), "shingle-sets")
+    tables = sketches_needed(percent)
+    sets = stage(_sets(rows, 2 * tables), "shingle-sets")
     full = sets.where("n > 0 AND id IS NOT NULL")
     key = ["set_a", "set_b"]
     nodes = stage(full.groupBy(*key).agg(F.min("id").alias("node"), F.first("n").alias("n"), F.first("sketches").alias("sketches")), "distinct-sets")
 
     # Keys of all tables: one sketch from each collection.
-    left, right = F.slice("sketches", 1, TABLES), F.slice("sketches", TABLES + 1, TABLES)
+    left, right = F.slice("sketches", 1, tables), F.slice("sketches", tables + 1, tables)
     keys = F.flatten(F.transform(left, lambda x: F.transform(right, lambda y: F.xxhash64(x, y))))
     buckets = nodes.select("node", "n", F.explode(keys).alias("key"))
     # Most keys occur once; only the others are looked at further.
@@ -155,24 +166,67 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
     pairs = pairs.select(F.greatest(a, b).alias("x"), F.least(a, b).alias("y")).select(F.col("x.node").alias("a"), F.col("y.node").alias("b"), F.col("x.n").alias("n_a"), F.col("y.n").alias("n_b"))
     alike = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent
     pairs = stage(pairs.where(alike).distinct(), "candidate-pairs")
-    links = stage(confirmed(pairs, rows, percent), "similar-pairs")
-    groups = components(links)
-
-    node = nodes.join(groups, F.col("node") == F.col("id"), "left").select(*key, F.coalesce("component", "node").alias("component"))
+    wanted = pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id")))
+    groups = components(confirmed(pairs, _sets_of(wanted, rows), percent))
+
+    node = nodes.join(groups, F.col("node") == F.col("id"), "left").select(*key, "node", F.coalesce("component", "node").alias("component"))
+    node = stage(node, "hub-groups")
+    # Where a bucket of more than two still has several components, not all of its pairs are settled.
+    placed = buckets.join(node.select("node", "component"), "node")
+    unsettled = placed.groupBy("key").agg(F.count("*").alias("size"), F.min("component").alias("least"), F.max("component").alias("most")).where("size > 2 AND least < most")
+    members = stage(placed.join(unsettled.select("key"), "key").select(F.col("node").alias("id"), "component").distinct(), "unsettled")
+    shingles = _sets_of(members, rows)
+    more = confirmed(stage(pairs_across(members, shingles, percent), "candidate-pairs"), shingles, percent)
+    # Each new link joins two whole components.
+    ends = [members.select(F.col("id").alias(x), F.col("component").alias(f"component_{x}")) for x in "ab"]
+    merged = components(more.join(ends[0], "a").join(ends[1], "b").select(F.col("component_a").alias("a"), F.col("component_b").alias("b")))
+    merged = merged.select(F.col("id").alias("component"), F.col("component").alias("joined"))
+    node = node.join(merged, "component", "left").select(*key, F.coalesce("joined", "component").alias("component"))
     out = sets.join(node, key, "left").select(
         F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"),
         F.when(F.col("n") > 0, F.col("component")).otherwise(F.col("id")).alias("component_id"))
     return out.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.col("component_id").isNull()))
 
 
-def confirmed(pairs: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose full sets are similar enough.  Only documents that occur
-    in a pair have their sets made again and sent."""
-    wanted = pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id"))).distinct()
+def _sets_of(wanted: DataFrame, rows: DataFrame) -> DataFrame:
+    """``id``, ``n`` and ``shingles`` of the documents whose ``id`` is in ``wanted``.
+    Only these have their sets made again and sent."""
     # The wanted ids grow with the corpus: joined by sorting at every size, never sent to all tasks.
-    sets = _sets(rows.join(wanted.hint("merge"), "id", "left_semi"), sketches=False).dropDuplicates(["id"])
-    sets = stage(sets.select("id", "shingles"), "candidate-sets")
+    sets = _sets(rows.join(wanted.select("id").distinct().hint("merge"), "id", "left_semi")).dropDuplicates(["id"])
+    return stage(sets, "candidate-sets")
+
+
+def pairs_across(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """All pairs of ``members`` (``id``, ``component``) from different components
+    whose ``sets`` can be similar enough, as ``a``, ``b``, ``n_a``, ``n_b``.
+
+    With shingles in one order for all, rarest first, the first one that two similar
+    sets share comes early in both: what follows it must hold all the others."""
+    each = sets.select("id", F.explode("shingles").alias("shingle"))
+    shared = each.groupBy("shingle").agg(F.count("*").alias("often")).where("often > 1")
+    ranked = each.join(shared, "shingle").groupBy("id").agg(F.array_sort(F.collect_list(F.struct("often", "shingle"))).alias("ranked"))
+    # Shingles that no other member has come first of all and need no row.
+    alone = F.col("n") - F.size("ranked")
+    early = F.greatest(F.floor(F.col("n") * (100 - percent) / 100) - alone + 1, F.lit(0)).cast("int")
+    ranked = ranked.join(sets.select("id", "n"), "id").join(members, "id")
+    ranked = ranked.select("id", "n", "component", alone.alias("alone"), F.posexplode(F.slice("ranked", F.lit(1), early)).alias("at", "x"))
+    ranked = stage(ranked.select("id", "n", "component", (F.col("n") - F.col("alone") - F.col("at")).alias("left"), F.col("x.shingle").alias("shingle")), "rare-shingles")
+
+    # Of two components at least one is not the shingle's most frequent: its members
+    # meet all others, those of the most frequent one never meet each other.
+    by_component = ranked.groupBy("shingle", "component").agg(F.count("*").alias("size"))
+    main = by_component.groupBy("shingle").agg(F.max(F.struct("size", "component")).alias("main"), F.count("*").alias("components")).where("components > 1")
+    x = ranked.join(main, "shingle").where("component != main.component").select("shingle", *(F.col(c).alias(f"{c}_x") for c in ("id", "n", "component", "left")))
+    enough = F.least("left", "left_x") * (100 + percent) >= (F.col("n") + F.col("n_x")) * percent
+    both = x.join(ranked, "shingle").where((F.col("component") != F.col("component_x")) & enough)
+    a, b = F.struct("id", "n"), F.struct(F.col("id_x").alias("id"), F.col("n_x").alias("n"))
+    both = both.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct()
+    return both.select(F.col("a.id").alias("a"), F.col("b.id").alias("b"), F.col("a.n").alias("n_a"), F.col("b.n").alias("n_b"))
+
+
+def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose full sets are similar enough."""
     a = sets.select(F.col("id").alias("a"), F.col("shingles").alias("set_a"))
     b = sets.select(F.col("id").alias("b"), F.col("shingles").alias("set_b"))
     both = pairs.join(a, "a").join(b, "b").withColumn("common", F.size(F.array_intersect("set_a", "set_b")))
-    return both.where(F.col("common") * 100 >= (F.col("n_a") + F.col("n_b") - F.col("common")) * percent).select("a", "b")
+    return stage(both.where(F.col("common") * 100 >= (F.col("n_a") + F.col("n_b") - F.col("common")) * percent).select("a", "b"), "similar-pairs")

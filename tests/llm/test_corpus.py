@@ -64,6 +64,25 @@ def test_near_duplicates(docs):
     assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_pairs_inside_a_large_family(spark):
+    """Made-up versions of one text, too far apart to be linked, each with a close copy."""
+    rng = random.Random(5)
+    base, texts = [f"w{i}" for i in range(200)], []
+    for i in range(400):
+        version = list(base)
+        for k in rng.sample(range(200), 6):
+            version[k] = f"v{i}x{k}"
+        texts += [version, version[:-1] + [f"last{i}"]]
+    sets = [{tuple(t[k:k + 5]) for k in range(196)} for t in texts]
+    alike = {(i, j) for i in range(800) for j in range(i) if 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j])}
+    assert alike == {(i + 1, i) for i in range(0, 800, 2)}
+    # Ids in random order, so that a text and its copy are no neighbours.
+    ids = rng.sample(range(10_000), 800)
+    frame = spark.createDataFrame([(i, " ".join(t)) for i, t in zip(ids, texts)], "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(frame).collect()}
+    assert got == {i: min(ids[k], ids[k ^ 1]) for k, i in enumerate(ids)}
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(300)] + [(1000, 999)], "a long, b long")
     assert {tuple(r) for r in near_duplicates.components(edges).collect()} == {(i, 0) for i in range(301)} | {(1000, 999), (999, 999)}
