@@ -30,8 +30,8 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of every group of near duplicates, once."""
-    kept = near_duplicates.near_duplicates(docs).where("kept").select(F.col("doc_id").alias("__kept")).distinct()
+    """Keep the first document of every group that is 80 per cent alike, once."""
+    kept = near_duplicates.near_duplicates(docs, percent=80).where("kept").select(F.col("doc_id").alias("__kept")).distinct()
     return docs.join(kept.hint("merge"), F.col("doc_id") == F.col("__kept"), "left_semi").dropDuplicates(["doc_id"])
 
 

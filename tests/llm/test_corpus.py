@@ -206,3 +206,11 @@ def test_pipeline_stages(spark, docs):
         frame = step(spark, frame, "")
         assert frame.columns == columns and 0 < frame.count() <= before, name
     assert corpus_pipeline.STAGES[-1][1](spark, frame, "").select("doc_id").distinct().count() == frame.count()
+
+
+def test_pipeline_drops_copies_from_80_per_cent(spark):
+    """Made-up texts whose shingle sets are 82 and 75 per cent alike."""
+    text = [f"w{i}" for i in range(104)]
+    rows = [(1, " ".join(text)), (2, " ".join(text[:94] + [f"x{i}" for i in range(10)])), (3, " ".join([f"y{i}" for i in range(14)] + text[14:]))]
+    kept = corpus_pipeline.one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert {r.doc_id for r in kept.collect()} == {1, 3}
