@@ -1,6 +1,7 @@
 """Secret scans: candidates by pattern, false positives removed by a random forest.
 
-Every long token that could be a credential is a candidate.  A forest then judges
+Every long token that could be a credential is a candidate, and so is every value
+assigned to a credential's name, whatever its length and characters.  A forest then judges
 it by its length, the transitions between kinds of characters, how much of it
 reads like words, its look as a path, and the words before it.  It is trained on
 labelled findings; where none are given, findings that can be judged by their
@@ -11,6 +12,8 @@ All steps are DataFrame expressions and run inside the JVM.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -20,23 +23,43 @@ from pyspark.sql import Column, DataFrame, functions as F
 TOKEN = r"[A-Za-z0-9_+/\-][A-Za-z0-9_+/.\-]{14,}[A-Za-z0-9_+/\-]={0,2}"
 #: Credentials that their issuers mark with a fixed prefix.
 KNOWN_FORMATS = r"^(AKIA|ASIA)[A-Z0-9]{16}$|^gh[pousr]_[A-Za-z0-9]{36}$|^xox[abprs]-|^sk_live_|^AIza[A-Za-z0-9_\-]{35}$|^eyJ[A-Za-z0-9_\-]+\.eyJ"
-#: A credential's name with an assignment, at the end of what precedes a token.
-ASSIGNED = r"(?i)(pass(word|wd)?|pwd|secret|token|api_?key|auth|credential)s?[\"']?\s?[=:]\s?[\"']?$"
+#: A credential's name with an assignment.
+NAMED = r"(?i)(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|api[_\-]?key|auth|credential)s?[\"']?\s*[=:]\s*"
+#: The same at the end of what precedes a token.
+ASSIGNED = NAMED + r"[\"']?$"
+#: The same with its value: what is in quotes, or else up to the next white space.
+ASSIGNMENT = NAMED + r"""(?:"(?!")[^\r\n]+?(?<!\\)"(?!\w)|'(?!')[^\r\n]+?(?<!\\)'(?!\w)|\S*[^\s.,;"'])"""
+#: Values that stand for a credential or say that there is none.
+PLACEHOLDER = r"(?i)^(\*+|x{3,}|\.{3,}|<[^>]*>|\$?\{.*\}|\$\(.*\)|\$[A-Z_]+|%\w+%|null|none|nil|true|false|undefined|string|str)$"
 MASK = "[secret]"
 
 FEATURES = ["length", "digits", "uppers", "lowers", "others", "changes", "distinct", "vowels", "word_share", "slashes", "dots", "assigned", "named", "quoted", "known"]
 
 
+def _is_long(token: Column) -> Column:
+    """Whether a token is a candidate wherever it stands."""
+    return token.rlike(f"^{TOKEN}$") & token.rlike(r"\d")
+
+
 def find_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Every candidate in whole texts: ``doc_id``, ``before`` (the two words ahead
-    of it and what its own word begins with) and ``token``, which has a digit."""
+    """Every candidate in whole texts: ``doc_id``, ``before`` and ``token``.
+
+    Long tokens have a digit, and ``before`` is the two words ahead and what their
+    own word begins with.  For other values assigned to a credential's name,
+    ``before`` is that name and the assignment as they stand in the text."""
+    values = docs.select(F.col(id_col).alias("doc_id"), F.explode(F.regexp_extract_all(text_col, F.lit(ASSIGNMENT), F.lit(0))).alias("found"))
+    values = values.select("doc_id", "found", F.regexp_extract("found", f"^{NAMED}[\"']?", 0).alias("before"))
+    token = F.expr("substring(found, length(before) + 1)")
+    token = F.when(F.col("before").rlike("[\"']$"), F.regexp_replace(token, "[\"']$", "")).otherwise(token)
+    values = values.select("doc_id", "before", token.alias("token")).where((F.length("token") > 0) & ~_is_long(F.col("token")))
     rows = docs.select(F.col(id_col).alias("doc_id"), F.split(text_col, r"\s+").alias("words"))
     word = lambda i: F.coalesce(F.get("words", i), F.lit(""))
     places = F.filter(F.sequence(F.lit(0), F.size("words") - 1), lambda i: (F.length(word(i)) >= 16) & word(i).rlike(r"\d"))
     rows = rows.where(F.size("words") > 0).select("doc_id", "words", F.explode(places).alias("i"))
     rows = rows.select("doc_id", F.concat_ws(" ", word(F.col("i") - 2), word(F.col("i") - 1)).alias("ahead"), word(F.col("i")).alias("word"))
     rows = rows.select("*", F.explode(F.regexp_extract_all("word", F.lit(TOKEN), F.lit(0))).alias("token")).where(F.col("token").rlike(r"\d"))
-    return rows.select("doc_id", F.concat_ws(" ", "ahead", F.expr("substring_index(word, token, 1)")).alias("before"), "token")
+    rows = rows.select("doc_id", F.concat_ws(" ", "ahead", F.expr("substring_index(word, token, 1)")).alias("before"), "token")
+    return rows.unionByName(values)
 
 
 def with_features(found: DataFrame) -> DataFrame:
@@ -52,30 +75,38 @@ def with_features(found: DataFrame) -> DataFrame:
         "distinct": F.size(F.array_distinct(F.split(token, ""))) / length, "vowels": count("[aeiouAEIOU]") / length,
         "word_share": F.length(readable) / length, "slashes": count("/"), "dots": count(r"\."),
         "assigned": before.rlike(r"[=:]\s?[\"']?$").cast("double"), "named": before.rlike(ASSIGNED).cast("double"),
-        "quoted": before.rlike(r"[\"']$").cast("double"), "known": token.rlike(KNOWN_FORMATS).cast("double")}
+        "quoted": before.rlike(r"[\"']$").cast("double"), "known": token.rlike(KNOWN_FORMATS).cast("double"),
+        "placeholder": token.rlike(PLACEHOLDER).cast("double")}
     return found.withColumns(values)
 
 
 def label_clear_cases(found: DataFrame) -> DataFrame:
     """Findings that can be judged without a model, with ``label``: 1 for known
-    formats and for mixed tokens assigned to a credential's name, 0 for plain
-    numbers, paths to readable places and word-like identifiers."""
-    mixed = F.col("token").rlike("[A-Za-z]") & (F.col("digits") > 0.1)
-    secret = (F.col("known") == 1) | ((F.col("named") == 1) & mixed)
-    harmless = F.col("token").rlike(r"^[\d.\-/+=]+$") | (F.col("word_share") > 0.6)
-    return found.withColumn("label", F.when(secret, 1.0).when(harmless, 0.0)).where("label IS NOT NULL")
-
-
-def train(labelled: DataFrame, most_each: int = 5000, trees: int = 20, seed: int = 1) -> RandomForestClassificationModel | None:
-    """Fit the forest on at most ``most_each`` labelled findings of either kind,
-    those with the smallest hashes.  None if only one kind, or none, is there."""
-    kinds = [labelled.where(F.col("label") == x).select("label", *FEATURES, F.xxhash64("token", "before").alias("h")).orderBy("h").limit(most_each) for x in (0.0, 1.0)]
-    rows = kinds[0].unionByName(kinds[1]).cache()
+    formats and for values of a credential's name, 0 for plain numbers, paths to
+    readable places and word-like identifiers without such a name.  Placeholders
+    need no model; a plain word after a colon may be prose.  Neither has a label."""
+    token, named = F.col("token"), F.col("named") == 1
+    prose = F.col("before").rlike(r":\s+$") & token.rlike("^[A-Za-z]+$")
+    harmless = token.rlike(r"^[\d.\-/+=]+$") | (F.col("word_share") > 0.6)
+    label = F.when(F.col("known") == 1, 1.0).when(named & ~prose & (F.col("placeholder") == 0), 1.0).when(~named & harmless, 0.0)
+    return found.withColumn("label", label).where("label IS NOT NULL")
+
+
+def train(labelled: DataFrame, most_each: int = 5000, least_each: int = 10, trees: int = 20, seed: int = 1) -> RandomForestClassificationModel | None:
+    """Fit the forest on at most ``most_each`` labelled findings of each kind, those
+    with the smallest hashes.  Long tokens and other values, real or not, are four
+    kinds of equal weight, so that rare ones count.  None if either label has fewer
+    than ``least_each``, too few for the trees to tell what matters."""
+    rows = labelled.select("label", *FEATURES, _is_long(F.col("token")).alias("long"), F.xxhash64("token", "before").alias("h"))
+    kinds = [rows.where((F.col("label") == x) & (F.col("long") == long)).orderBy("h").limit(most_each) for x in (0.0, 1.0) for long in (True, False)]
+    rows = reduce(DataFrame.unionByName, kinds).cache()
     try:
-        if rows.select("label").distinct().count() < 2:
+        sizes = rows.groupBy("label", "long").count().collect()
+        if min(sum(r["count"] for r in sizes if r["label"] == x) for x in (0.0, 1.0)) < least_each:
             return None
-        assembled = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows)
-        return RandomForestClassifier(numTrees=trees, maxDepth=6, seed=seed).fit(assembled)
+        weight = reduce(lambda w, r: w.when((F.col("label") == r["label"]) & (F.col("long") == r["long"]), most_each / r["count"]), sizes, F)
+        assembled = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows.withColumn("weight", weight))
+        return RandomForestClassifier(numTrees=trees, maxDepth=6, seed=seed, weightCol="weight").fit(assembled)
     finally:
         rows.unpersist()
 
@@ -85,7 +116,7 @@ def scan(docs: DataFrame, labelled: DataFrame | None = None, threshold: float =
 
     ``labelled`` are findings (``token``, ``before``, ``label`` 0 or 1) to learn
     from.  Without enough of them to fit a forest, known formats and assignments
-    to a credential's name decide.  Null and empty texts have no findings; a
+    to a credential's name decide.  Placeholders have probability 0.  Null and empty texts have no findings; a
     token found twice is listed twice; other columns are ignored."""
     found = with_features(find_candidates(docs, id_col, text_col))
     model = train(label_clear_cases(found) if labelled is None else with_features(labelled))
@@ -94,15 +125,20 @@ def scan(docs: DataFrame, labelled: DataFrame | None = None, threshold: float =
     else:
         found = model.transform(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(found))
         probability = vector_to_array("probability")[1]
+    probability = F.when(F.col("placeholder") == 1, 0.0).otherwise(probability)
     return found.select("doc_id", "before", "token", probability.alias("probability"), (probability >= threshold).alias("is_secret"))
 
 
 def mask_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents with every secret in their texts replaced by ``[secret]``;
-    all rows and columns stay."""
+    all rows and columns stay.  Long tokens go wherever they stand, other values
+    only where they are assigned: a short password may be part of any word."""
     secrets = scan(docs, id_col=id_col, text_col=text_col).where("is_secret")
+    lead = F.when(_is_long(F.col("token")), "").otherwise(F.col("before")).alias("lead")
     # A document's own secrets: no more than its text holds.
-    secrets = secrets.groupBy(F.col("doc_id").alias("__id")).agg(F.collect_set("token").alias("__secrets"))
-    longest_first = F.array_sort("__secrets", lambda a, b: F.length(b) - F.length(a))
-    masked = F.aggregate(F.coalesce(longest_first, F.array().cast("array<string>")), F.col(text_col), lambda text, secret: F.replace(text, secret, F.lit(MASK)))
+    secrets = secrets.groupBy(F.col("doc_id").alias("__id")).agg(F.collect_set(F.struct(lead, "token")).alias("__secrets"))
+    whole = lambda x: F.concat(x["lead"], x["token"])
+    longest_first = F.array_sort("__secrets", lambda a, b: F.length(whole(b)) - F.length(whole(a)))
+    masked = F.aggregate(F.coalesce(longest_first, F.array().cast("array<struct<lead:string,token:string>>")), F.col(text_col),
+                         lambda text, x: F.replace(text, whole(x), F.concat(x["lead"], F.lit(MASK))))
     return docs.join(secrets, docs[id_col].eqNullSafe(F.col("__id")), "left").withColumn(text_col, masked).drop("__id", "__secrets")

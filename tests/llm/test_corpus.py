@@ -199,6 +199,21 @@ def test_secret_scan(spark):
     assert secrets.scan(frame.limit(0)).count() == 0
 
 
+def test_assigned_values_of_any_form(spark):
+    """Invented passwords that are short, have no digit, or hold other characters."""
+    rows = [(1000, "log in with password=hunter2abc today", "log in with password=[secret] today"),
+            (1001, 'passphrase: "correct horse battery staple" a', 'passphrase: "[secret]" a'),
+            (1002, "DB_PASSWORD = p@ss!w0rd#2024&more-than-that, then go", "DB_PASSWORD = [secret], then go"),
+            (1003, "pwd=a and a cat", "pwd=[secret] and a cat"),
+            (1004, "password=${PASSWORD} stays", "password=${PASSWORD} stays"),
+            (1005, "password='' is empty, passwords are long", "password='' is empty, passwords are long"),
+            (1006, "token=correcthorsebatterystaple", "token=[secret]")]
+    frame = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
+    want = {i: masked for i, _, masked in rows}
+    for docs in (frame, frame.unionByName(_with_secrets(spark)[1].select("doc_id", "text"))):
+        assert {r.doc_id: r.text for r in secrets.mask_secrets(docs).where("doc_id >= 1000").collect()} == want
+
+
 def test_pipeline_stages(spark, docs):
     frame, columns = docs, docs.columns
     for name, step in corpus_pipeline.STAGES[:-1]:
