@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from pitwall.llm import archives, bpe, language, near_duplicates, packing, passages, quality, secrets, token_files, topk
+from pitwall.llm import archives, bpe, language, lexical, lines, near_duplicates, packing, passages, quality, secrets, token_files, topk
 from pitwall.sources.tables import read_table
 
 
@@ -68,3 +68,16 @@ def token_file_index(spark: SparkSession, base: str) -> DataFrame:
     """Write the corpus as bit-packed token files and list, from the files, where
     every document's ids begin, how many there are and their checksum."""
     return token_files.read_token_files(token_files.write_token_files(read_table(spark, base, "documents")))
+
+
+def common_lines(spark: SparkSession, base: str) -> DataFrame:
+    """How many lines of every document stand in ten documents or more, and a digest
+    of the document without them."""
+    kept = lines.drop_common_lines(read_table(spark, base, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def benchmark_sources(spark: SparkSession, base: str) -> DataFrame:
+    """The ten documents closest in words to every benchmark item: where its text may
+    have leaked into the corpus, or what to read up on it."""
+    return lexical.rank_documents(read_table(spark, base, "documents"), read_table(spark, base, "benchmark"))
