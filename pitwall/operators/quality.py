@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from pitwall.functions.tokens import normalize_code
+from pitwall.operators.laps import drop_incomplete_laps
 from pitwall.operators.silver import REJECT_REASONS, reject_reason, type_laps
-from pitwall.sql import TYPED_LAPS_SQL
+from pitwall.schemas import DRIVER_KEY, SESSION_KEY
+from pitwall.sql import TYPED_LAPS_SQL, over_silver
 
 
 class DataQualityError(RuntimeError):
@@ -112,3 +115,35 @@ r AS (SELECT *, CASE WHEN record_id IS NULL THEN '{REJECT_REASONS[0]}' WHEN even
 SELECT _kafka_topic, _kafka_partition, _kafka_offset, run_id, record_id, Driver, LapNumber, LapTime, event_ts, reason
 FROM r WHERE reason IS NOT NULL
 """
+
+
+def source_to_silver_audit(source: DataFrame, silver: DataFrame) -> DataFrame:
+    """Per session, whether the complete laps of the source are in silver.
+
+    Copies and versions of a lap count as one lap.  ``changed`` laps are on both sides,
+    but silver has a time that none of the source's is within a millisecond of."""
+    sent = drop_incomplete_laps(source).select(
+        *SESSION_KEY, normalize_code("driver").alias("driver"), F.col("lap_number").try_cast("int").alias("lap_number"), F.col("lap_time_us").alias("sent"))
+    kept = silver.select(*DRIVER_KEY, "lap_number", F.col("lap_time_ms").alias("kept"))
+    # Grouping takes NULL keys as equal, which a join would not.
+    laps = sent.unionByName(kept, allowMissingColumns=True).groupBy(*DRIVER_KEY, "lap_number").agg(
+        F.collect_set("sent").alias("sent"), F.collect_set("kept").alias("kept"))
+    there, here = F.size("sent") > 0, F.size("kept") > 0
+    changed = F.exists("kept", lambda ms: F.forall("sent", lambda us: F.abs(ms * 1000 - us) > 1000))
+    return laps.groupBy(*SESSION_KEY).agg(
+        F.count_if(there).alias("source_laps"), F.count_if(here).alias("silver_laps"), F.count_if(there & here).alias("matched"),
+        F.count_if(there & ~here).alias("missing"), F.count_if(here & ~there).alias("unexpected"), F.count_if(there & here & changed).alias("changed"))
+
+
+SOURCE_TO_SILVER_AUDIT_SQL = over_silver("""
+, a AS (SELECT race_year, race_round, session, upper(trim(driver, ' ')) AS driver, CAST(trunc(lap_number) AS INTEGER) AS lap_number, list(lap_time_us) AS us
+        FROM lap_source WHERE COLUMNS(['driver', 'lap_number', 'lap_time_us', 'sector1_us', 'sector2_us', 'sector3_us', 'compound']) IS NOT NULL GROUP BY ALL),
+b AS (SELECT race_year, race_round, session, driver, lap_number, list(lap_time_ms) AS ms FROM silver GROUP BY ALL),
+j AS (SELECT coalesce(a.race_year, b.race_year) AS race_year, coalesce(a.race_round, b.race_round) AS race_round, coalesce(a.session, b.session) AS session, us, ms
+      FROM a FULL JOIN b ON a.race_year IS NOT DISTINCT FROM b.race_year AND a.race_round IS NOT DISTINCT FROM b.race_round
+       AND a.session IS NOT DISTINCT FROM b.session AND a.driver IS NOT DISTINCT FROM b.driver AND a.lap_number IS NOT DISTINCT FROM b.lap_number)
+SELECT race_year, race_round, session, count(us) AS source_laps, count(ms) AS silver_laps, count(*) FILTER (us IS NOT NULL AND ms IS NOT NULL) AS matched,
+       count(*) FILTER (ms IS NULL) AS missing, count(*) FILTER (us IS NULL) AS unexpected,
+       count(*) FILTER (len(list_filter(ms, lambda m: len(list_filter(us, lambda u: abs(m * 1000 - u) <= 1000)) = 0)) > 0 AND us IS NOT NULL) AS changed
+FROM j GROUP BY race_year, race_round, session
+""")

@@ -84,18 +84,6 @@ def dedupe_records(df: DataFrame, key: str = "record_id", ties: list[str] | None
     return df.withColumn("_copy", F.row_number().over(w)).where(F.col("_copy") == 1).drop("_copy")
 
 
-def filter_valid_laps(typed: DataFrame) -> DataFrame:
-    """Typed rows that pass validation."""
-    return typed.where(is_valid())
-
-
-def add_alias_columns(typed: DataFrame) -> DataFrame:
-    """``driver`` as a copy of ``driver_id`` and ``lap_time`` of
-    ``lap_time_ms``.  Replaces the raw ``Driver`` column, since column names
-    resolve case-insensitively."""
-    return typed.withColumns({"driver": F.col("driver_id"), "lap_time": F.col("lap_time_ms")})
-
-
 def project_silver(df: DataFrame) -> DataFrame:
     """The silver columns in their fixed order."""
     aliases = {"driver": F.col("driver_id").alias("driver"), "lap_time": F.col("lap_time_ms").alias("lap_time")}

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from pitwall.operators import approx, gold, laps, sessions
+from pitwall.operators import approx, gold, laps, sessions, strategy
 from pitwall.plans.common import bronze_rows, materialize, silver_laps
 from pitwall.schemas import DRIVER_KEY
 
@@ -130,3 +130,13 @@ def approx_distinct_records(spark: SparkSession, base: str) -> DataFrame:
 def approx_heavy_drivers(spark: SparkSession, base: str, support: float = 0.02) -> DataFrame:
     """Drivers holding a large share of all laps."""
     return approx.heavy_drivers(silver_laps(spark, base), support)
+
+
+def stint_pit_loss(spark: SparkSession, base: str) -> DataFrame:
+    """What every pit stop cost against the driver's median racing lap."""
+    return strategy.stint_pit_loss(_stored_silver(spark, base), read_table(spark, base, "pit_stops"))
+
+
+def race_strategies(spark: SparkSession, base: str) -> DataFrame:
+    """Tire strategies of every race and sprint, who ran them and how fast."""
+    return strategy.race_strategies(_stored_silver(spark, base), read_table(spark, base, "pit_stops"))

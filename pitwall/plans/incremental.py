@@ -11,6 +11,8 @@ partitions of touched years, leaving every other file untouched.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -19,7 +21,8 @@ from pitwall.operators import gold
 from pitwall.operators.ordered import null_safe_keys
 from pitwall.operators.silver import build_silver
 from pitwall.plans.common import bronze_rows
-from pitwall.sources.tables import work_dir
+from pitwall.sources.releases import current_release, publish_release, read_release
+from pitwall.sources.tables import stage, work_dir
 
 DEFAULT_CUTOFF = "2022-01-01T00:00:00Z"
 
@@ -128,3 +131,16 @@ def refresh_gold_for_sessions(spark: SparkSession, base: str, cutoff: str = DEFA
     refresh_gold(spark, f"{root}/silver", f"{root}/gold", touched_sessions(increment))
     pace = read_gold_table(spark, f"{root}/gold/driver_pace", "driver_pace")
     return pace.select(*schemas.DRIVER_KEY, "avg_lap_time_ms", "fastest_lap_ms", "lap_std_dev_ms", "laps_completed")
+
+
+def publish_gold_releases(spark: SparkSession, base: str, cutoff: str = DEFAULT_CUTOFF, out: str | None = None) -> DataFrame:
+    """Publish gold from bronze landed before ``cutoff``, then from all of it, each time
+    the three tables together.  Lists both releases, their row counts and which is current."""
+    root = out or work_dir(spark, "releases")
+    bronze = bronze_rows(spark, base)
+    for rows in (split_by_landing(bronze, cutoff)[0], bronze):
+        publish_release(spark, gold.build_gold(stage(build_silver(rows), "release-silver")), root)
+    current = current_release(spark, root)
+    counts = [table.agg(F.lit(release).alias("release"), F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count"), F.lit(release == current).alias("is_current"))
+              for release in (1, 2) for name, table in read_release(spark, root, list(gold.GOLD_TABLES), release).items()]
+    return reduce(DataFrame.unionByName, counts)

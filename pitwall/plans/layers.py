@@ -10,7 +10,7 @@ from pitwall import schemas
 from pitwall.operators import gold
 from pitwall.plans.common import bronze_rows, silver_laps
 from pitwall.operators.silver import build_silver
-from pitwall.sources.layers import read_silver, write_gold, write_silver
+from pitwall.sources.layers import read_bronze, read_silver, write_gold, write_silver
 from pitwall.sources.tables import work_dir
 
 
@@ -21,11 +21,19 @@ def build_silver_laps(spark: SparkSession, base: str, files: int | None = 1, out
     return read_silver(spark, path)
 
 
+def silver_from_shard_files(spark: SparkSession, folder: str, files: int | None = None, out: str | None = None) -> DataFrame:
+    """Replace the silver lap table from a folder of raw bronze files, run-tagged ones
+    included, and return it as written.  Other files in the folder are left alone."""
+    path = out or work_dir(spark, "silver")
+    write_silver(build_silver(read_bronze(spark, folder)), path, files)
+    return read_silver(spark, path)
+
+
 def build_gold_tables(spark: SparkSession, base: str, files: int | None = 1, out: str | None = None) -> DataFrame:
     """Rebuild silver, then replace the three gold tables one after another.
     Returns one row per gold table with the number of rows written."""
     root = out or work_dir(spark, "gold")
-    silver = build_silver_laps(spark, base, files, out=f"{root}/silver")
+    silver = build_silver_laps(spark, base, None, out=f"{root}/silver")
     written = write_gold(gold.build_gold(silver), f"{root}/gold", files)
     counts = None
     for name, path in written.items():

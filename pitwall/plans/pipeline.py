@@ -8,12 +8,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from pitwall.operators import gold, laps
+from pitwall.operators.quality import enforce_quality, lap_quality_checks
 from pitwall.operators.silver import build_silver
 from pitwall.sources import bronze_store
-from pitwall.sources.layers import write_gold, write_silver
-from pitwall.sources.tables import read_table, work_dir
+from pitwall.sources.layers import write_silver
+from pitwall.sources.releases import publish_release, release_path
+from pitwall.sources.tables import read_table, stage, work_dir
 from pitwall.sources.topic import LapTopic
-from pitwall.streaming.ingest import ingest_bronze
+from pitwall.streaming.ingest import ingest_bronze, start_after_present
 
 
 @dataclass(frozen=True)
@@ -42,22 +44,29 @@ class PipelinePaths:
 
 
 def run_pipeline(spark: SparkSession, source: DataFrame, root: str, run_id: str,
-                 topic: LapTopic | None = None, files: int | None = 1) -> dict[str, str]:
-    """Publish the source laps, land the topic in bronze under ``run_id``
-    until drained, rebuild silver and replace the three gold tables.  A rerun
-    with a new tag adds a bronze run; silver and gold come out unchanged
-    because copies share their record id and the earliest copy is kept."""
+                 topic: LapTopic | None = None, files: int | None = 1, thresholds: dict[str, int] | None = None) -> dict[str, str]:
+    """Publish the source laps, land them in bronze under ``run_id``, rebuild silver and
+    publish the three gold tables together.  Returns the paths of the gold tables.
+
+    A run lands the messages that were published since it began, not those that the topic
+    held before.  A rerun with a new tag adds a bronze run; silver and gold come out
+    unchanged because copies share their record id and the earliest copy is kept.
+
+    ``thresholds`` limit how many bronze rows may fail each quality rule; beyond that the
+    run raises an error, and silver and gold stay as they were."""
     paths = PipelinePaths(root)
     topic = topic or LapTopic(path=paths.topic)
-    records = laps.build_records(laps.race_ordered_laps(source))
-    staged = work_dir(spark, "publish")
-    records.write.mode("overwrite").parquet(staged)
-    published = spark.read.parquet(staged)
+    start_after_present(spark, topic, paths.checkpoints, run_id)
+    published = stage(laps.build_records(laps.race_ordered_laps(source)), "publish")
     topic.publish(published, laps.message_json(published), F.col("seq"))
-    ingest_bronze(spark, topic, paths.bronze, paths.checkpoints, run_id=run_id)
-    write_silver(build_silver(bronze_store.read_store(spark, paths.bronze)), paths.silver, files)
-    silver = spark.read.parquet(paths.silver)
-    return write_gold(gold.build_gold(silver), paths.gold, files)
+    ingest_bronze(spark, topic, paths.bronze, paths.checkpoints, run_id=run_id, starting="latest")
+    bronze = bronze_store.read_store(spark, paths.bronze)
+    if thresholds:
+        enforce_quality(lap_quality_checks(bronze), thresholds)
+    # A large silver table is written by many tasks; ``files`` is for the small gold tables.
+    write_silver(build_silver(bronze), paths.silver, None)
+    release = publish_release(spark, gold.build_gold(spark.read.parquet(paths.silver)), paths.gold, files)
+    return {name: f"{release_path(paths.gold, release)}/{name}" for name in gold.GOLD_TABLES}
 
 
 def run_lap_timing_end_to_end(spark: SparkSession, base: str, run_id: str = "run_1", root: str | None = None) -> DataFrame:
@@ -67,6 +76,28 @@ def run_lap_timing_end_to_end(spark: SparkSession, base: str, run_id: str = "run
     return spark.read.parquet(written["driver_pace"])
 
 
+def backfill_by_season(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Load the stored laps season by season: one full run a season, oldest first, with the
+    year as its tag, all over one topic and one bronze store.
+
+    Returns per run the messages it published, the rows it landed, and the rows of bronze,
+    silver and driver pace after it."""
+    root = root or work_dir(spark, "backfill")
+    paths = PipelinePaths(root)
+    topic = LapTopic(path=paths.topic)
+    source = read_table(spark, base, "lap_source")
+    seasons = sorted(r[0] for r in laps.drop_incomplete_laps(source).select("race_year").distinct().collect())
+    runs, before = [], 0
+    for year in seasons:
+        written = run_pipeline(spark, source.where(F.col("race_year") == year), root, str(year), topic)
+        on_topic = topic.read(spark).count()
+        bronze = bronze_store.read_store(spark, paths.bronze)
+        landed, rows = bronze.agg(F.count_if(F.col("run_id") == str(year)), F.count(F.lit(1))).first()
+        runs.append((str(year), year, on_topic - before, landed, rows, spark.read.parquet(paths.silver).count(), spark.read.parquet(written["driver_pace"]).count()))
+        before = on_topic
+    return spark.createDataFrame(runs, "run_id string, race_year int, messages long, landed_rows long, bronze_rows long, silver_rows long, pace_rows long")
+
+
 # Driver pace of the end-to-end flow stated directly over the source laps:
 # complete laps, lap time rounded half to even to 100 us ticks then truncated to
 # ms, laps of 100 hours or more dropped, drivers upper-cased and space-trimmed,

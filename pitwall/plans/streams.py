@@ -19,7 +19,7 @@ from pitwall.plans.common import bronze_rows
 from pitwall.sources import bronze_store
 from pitwall.sources.tables import read_table, work_dir
 from pitwall.sources.topic import LapTopic, stage_topic
-from pitwall.streaming import views
+from pitwall.streaming import records, views
 from pitwall.streaming.common import path_exists
 from pitwall.streaming.ingest import ingest_bronze
 from pitwall.streaming.replace import replace_session
@@ -90,6 +90,17 @@ def rerun_bronze_with_run_tag(spark: SparkSession, base: str, runs: tuple[str, s
         "silver_rows", F.lit(silver_rows).cast("bigint"))
 
 
+def compact_bronze_store(spark: SparkSession, base: str, rows_per_file: int = 1_000_000) -> DataFrame:
+    """Upkeep of a store that ingest goes on writing to: stop midway, compact, resume
+    from the old checkpoint, compact again.  Returns rows and data files per shard."""
+    root = work_dir(spark, "compact")
+    topic = _topic(spark, base, root)
+    for stop in (SEGMENTS // 2, None):
+        ingest_bronze(spark, topic, f"{root}/bronze", f"{root}/checkpoints", max_per_trigger=1, stop_after_batches=stop)
+        bronze_store.compact(spark, f"{root}/bronze", rows_per_file)
+    return bronze_store.shard_files(spark, f"{root}/bronze").select("session_key", "driver_key", "rows", "files")
+
+
 def replace_bronze_session(spark: SparkSession, base: str, target: str | None = "R") -> DataFrame:
     """Land the stored bronze in the store, then clear every shard of one
     session code (all races and runs) and land that session's messages from
@@ -161,8 +172,13 @@ def live_timing_board(spark: SparkSession, base: str) -> DataFrame:
     """Live timing board per session and driver from the topic."""
     root = work_dir(spark, "stream-board")
     topic = _topic(spark, base, root)
-    return views.live_timing_board(spark, lambda: topic.read_stream(spark, max_per_trigger=1),
-                                   f"{root}/board", f"{root}/checkpoint")
+    return views.live_timing_board(spark, topic.read_stream(spark, max_per_trigger=1), f"{root}/board", f"{root}/checkpoint")
+
+
+def streaming_session_records(spark: SparkSession, base: str) -> DataFrame:
+    """An alert for every lap that beats the best of its session so far."""
+    root = work_dir(spark, "stream-records")
+    return records.session_records(spark, _topic(spark, base, root).read_stream(spark), f"{root}/alerts", f"{root}/checkpoint")
 
 
 def streaming_bad_messages(spark: SparkSession, base: str) -> DataFrame:
@@ -171,4 +187,4 @@ def streaming_bad_messages(spark: SparkSession, base: str) -> DataFrame:
     ingest_bronze(spark, _topic(spark, base, root), f"{root}/bronze", f"{root}/checkpoints",
                   max_per_trigger=1, dead_letter_path=f"{root}/dead_letter")
     kinds = "partition int, offset long, timestamp timestamp, value string, reason string"
-    return spark.read.schema(kinds).parquet(f"{root}/dead_letter")
+    return spark.read.schema(kinds).parquet(f"{root}/dead_letter").drop("batch_id")

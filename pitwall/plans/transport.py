@@ -61,10 +61,15 @@ def quarantine_bad_laps(spark: SparkSession, base: str, out: str | None = None)
     root = out or work_dir(spark, "quarantine")
     bronze = bronze_rows(spark, base)
     quality.quarantine(bronze).write.mode("overwrite").parquet(f"{root}/quarantine")
-    write_silver(build_silver(bronze), f"{root}/silver")
+    write_silver(build_silver(bronze), f"{root}/silver", files=None)
     return spark.read.parquet(f"{root}/quarantine")
 
 
+def source_to_silver_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Per session, source laps that silver lacks, has changed or has from nowhere."""
+    return quality.source_to_silver_audit(read_table(spark, base, "lap_source"), build_silver(bronze_rows(spark, base)))
+
+
 def scan_session_laps(spark: SparkSession, base: str, year: int | None = 2026, round: int | None = 1,
                       session: str | None = "Q") -> DataFrame:
     """Source laps of the chosen sessions."""

@@ -1,49 +1,47 @@
 """Bronze, silver and gold storage.
 
-Bronze is newline-delimited JSON partitioned by shard (session and driver
-token) and run tag, or any Parquet table with the bronze columns.  Silver and
+Raw bronze is a folder of newline-delimited JSON files, one per session, driver
+and run.  Silver and
 gold are Parquet tables replaced as a whole.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from pitwall import schemas
 
 
-def read_bronze(spark: SparkSession, path: str, fmt: str = "json") -> DataFrame:
-    """Scan every bronze shard, run-tagged ones included, under the fixed
-    17-field schema.  JSON is read PERMISSIVE: a malformed line becomes a row
-    of NULLs that validation later drops.  Partition columns of the layout
-    (``session_key``, ``driver_key``, ``run_id``, ``batch_id``) come along."""
-    if fmt == "parquet":
-        return spark.read.parquet(path)
+#: Names of raw bronze files: one per session and driver, and per run where it has a tag.
+SHARD_FILES = "laps.ndjson.session-*.driver-*.ndjson"
+
+
+def read_bronze(spark: SparkSession, folder: str, pattern: str = SHARD_FILES) -> DataFrame:
+    """Raw bronze lines of every file in ``folder`` whose name matches ``pattern``, under
+    the fixed 17-field schema.
+
+    Unknown fields are left out.  A blank line gives no row; a line that is not a
+    whole JSON object gives a row of NULLs, which silver drops, and harms no other line."""
     return (spark.read.schema(schemas.BRONZE).option("mode", "PERMISSIVE")
-            .option("basePath", path).json(path))
+            .option("pathGlobFilter", pattern).json(folder))
+
+
+def limit_output_files(df: DataFrame, n: int | None, *keys: str) -> DataFrame:
+    """``df`` in ``n`` output files, with the work before it still spread out.
+    ``None`` leaves the number to adaptive execution."""
+    return df if n is None else df.repartition(n, *keys)
 
 
 def write_table(df: DataFrame, path: str, files: int | None = 1, partition_by: list[str] | None = None) -> None:
     """Replace the table at ``path``.  ``files`` caps the number of output
     files (default 1, one file per table); ``None`` leaves the
     file count to adaptive execution, which is what large tables want."""
-    if files is not None:
-        df = df.repartition(files) if partition_by is None else df.repartition(files, *partition_by)
-    writer = df.write.mode("overwrite")
+    writer = limit_output_files(df, files, *(partition_by or [])).write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
 
 
-def limit_output_files(df: DataFrame, n: int | None = 1, shuffle: bool = True) -> DataFrame:
-    """Cap the number of output files: ``repartition`` keeps upstream work
-    parallel (silver), ``coalesce`` avoids a shuffle for small results (gold).
-    ``None`` leaves it to adaptive execution."""
-    if n is None:
-        return df
-    return df.repartition(n) if shuffle else df.coalesce(n)
-
-
 def write_silver(df: DataFrame, path: str, files: int | None = 1) -> None:
     """Replace the whole silver table."""
     write_table(df, path, files)
@@ -59,15 +57,7 @@ def write_gold(tables: dict[str, DataFrame], base_path: str, files: int | None =
     ``files`` files."""
     written = {}
     for name, df in tables.items():
-        out = df.repartition(files) if files is not None else df
         path = f"{base_path.rstrip('/')}/{name}"
-        out.write.mode("overwrite").parquet(path)
+        limit_output_files(df, files).write.mode("overwrite").parquet(path)
         written[name] = path
     return written
-
-
-def with_run_column(df: DataFrame) -> DataFrame:
-    """Ensure a ``run_id`` column exists (NULL for the default run)."""
-    if "run_id" in df.columns:
-        return df
-    return df.withColumn("run_id", F.lit(None).cast("string"))

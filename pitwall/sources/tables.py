@@ -6,9 +6,10 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession, functions as F
 
-TABLES = ("lap_source", "lap_messages", "bronze_laps", "race_sessions", "drivers")
+TABLES = ("lap_source", "lap_messages", "bronze_laps", "race_sessions", "drivers", "pit_stops")
 
 
 def table_path(base: str, name: str) -> str:
@@ -65,3 +66,18 @@ def stage(df: DataFrame, purpose: str) -> DataFrame:
     path = work_dir(spark, purpose)
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def log_rows(spark: SparkSession, path: str, schema: str) -> list[Row]:
+    """All rows of a small log table; none if nothing was ever logged."""
+    try:
+        return spark.read.schema(schema).json(path).collect()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return []
+
+
+def append_log(spark: SparkSession, path: str, schema: str, row: tuple) -> None:
+    """Add one row to a small log table.  It is one file, so readers see all of it or nothing."""
+    spark.createDataFrame([row], schema).coalesce(1).write.mode("append").json(path)

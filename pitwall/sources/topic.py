@@ -83,13 +83,14 @@ class LapTopic:
              .option("kafka.bootstrap.servers", self.bootstrap_servers).save())
             return msgs
         spark = records.sparkSession
-        base = self._next_offsets(spark)
+        taken = self.next_offsets(spark)
         per_session = msgs.groupBy("partition", *schemas.SESSION_KEY).agg(F.count(F.lit(1)).alias("_n"))
         w = Window.partitionBy("partition").orderBy(*[F.col(k).asc_nulls_first() for k in schemas.SESSION_KEY])
         per_session = per_session.withColumn(
             "_base", F.coalesce(F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-        if base is not None:
-            per_session = per_session.join(base, "partition", "left").withColumn(
+        if taken:
+            after = spark.createDataFrame(list(taken.items()), "partition int, _next long")
+            per_session = per_session.join(after, "partition", "left").withColumn(
                 "_base", F.col("_base") + F.coalesce(F.col("_next"), F.lit(0)))
         left, nk = null_safe_keys(msgs, schemas.SESSION_KEY)
         right, _ = null_safe_keys(per_session.select("partition", *schemas.SESSION_KEY, "_base"), schemas.SESSION_KEY)
@@ -103,13 +104,15 @@ class LapTopic:
         out.write.mode("append").parquet(self.path)
         return out
 
-    def _next_offsets(self, spark: SparkSession) -> DataFrame | None:
-        """Next free offset per partition of an existing file topic."""
+    def next_offsets(self, spark: SparkSession) -> dict[int, int]:
+        """The offset after the last message of each partition that has one."""
         try:
-            existing = spark.read.schema(schemas.TOPIC).parquet(self.path)
-        except AnalysisException:
-            return None
-        return existing.groupBy("partition").agg((F.max("offset") + 1).alias("_next"))
+            existing = self.read(spark)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return {}
+        return {r["partition"]: r["last"] + 1 for r in existing.groupBy("partition").agg(F.max("offset").alias("last")).collect()}
 
 
 def kafka_records(messages: DataFrame, name: str) -> DataFrame:

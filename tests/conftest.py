@@ -82,7 +82,7 @@ def assert_same_rows(spark_rows, sql_rows, columns=None):
             assert close(x, y), f"row {i} column {columns[j] if columns else j}: spark {x!r} vs sql {y!r}\n{a}\n{b}"
 
 
-def run_sql(base: str, sql: str, tables=("lap_source", "lap_messages", "bronze_laps", "race_sessions", "drivers")):
+def run_sql(base: str, sql: str, tables=("lap_source", "lap_messages", "bronze_laps", "race_sessions", "drivers", "pit_stops")):
     import duckdb
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")

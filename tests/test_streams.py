@@ -2,12 +2,14 @@
 replacement, and streaming views ending equal to their batch results."""
 
 import pytest
-from pyspark.sql import functions as F
+from pyspark.sql import Window, functions as F
 
 from pitwall.operators import bronze as br, gold
 from pitwall.operators.silver import SILVER_LAPS_SQL
 from pitwall.plans import streams, transport
-from pitwall.streaming import views
+from pitwall.sources.tables import read_table
+from pitwall.sources.topic import LapTopic
+from pitwall.streaming import records, views
 
 from conftest import check_against_sql, run_sql, assert_same_rows
 
@@ -85,6 +87,7 @@ def test_streaming_silver_equals_batch(spark, sf01):
     (streams.streaming_late_messages, views.STREAMING_LATE_MESSAGES_SQL),
     (streams.live_timing_board, views.LIVE_TIMING_BOARD_SQL),
     (streams.streaming_bad_messages, views.STREAMING_BAD_MESSAGES_SQL),
+    (streams.streaming_session_records, records.STREAMING_SESSION_RECORDS_SQL),
 ])
 def test_stream_ends_equal_to_sql(spark, sf01, job, sql):
     check_against_sql(job(spark, sf01), sf01, sql)
@@ -116,3 +119,40 @@ def test_laps_per_window_in_pieces_drops_only_late_laps(spark, sf01):
     silver = len(run_sql(sf01, SILVER_LAPS_SQL))
     assert 0 < total <= silver
     assert got.where(F.col("window_end") != F.col("window_start") + F.expr("INTERVAL 10 MINUTES")).count() == 0
+
+
+def _slices(messages, parts):
+    """The messages with the number of their ``part``, in the order of offsets."""
+    return messages.withColumn("part", F.ntile(parts).over(Window.orderBy("offset", "partition")))
+
+
+def _publish(messages, path, parts):
+    """Messages in so many files, each published after the one before."""
+    for i in range(parts):
+        _slices(messages, parts).where(F.col("part") == i + 1).drop("part").coalesce(1).write.mode("append").parquet(path)
+    return LapTopic(path=path)
+
+
+def test_session_records_in_any_batches(spark, sf01, tmp_path):
+    messages = read_table(spark, sf01, "lap_messages")
+    topic = _publish(messages, str(tmp_path / "topic"), 5)
+    path, checkpoint = str(tmp_path / "alerts"), str(tmp_path / "checkpoint")
+    got = records.session_records(spark, topic.read_stream(spark, max_per_trigger=1), path, checkpoint)
+    check_against_sql(got, sf01, records.STREAMING_SESSION_RECORDS_SQL)
+    assert spark.read.parquet(path).select("batch").distinct().count() > 1
+    # The last batch is run again, as after a failure between its write and its commit.
+    commits = sorted((tmp_path / "checkpoint" / "commits").glob("[0-9]*"), key=lambda f: int(f.name))
+    commits[-1].rename(tmp_path / "undone")
+    (tmp_path / "checkpoint" / "commits" / f".{commits[-1].name}.crc").rename(tmp_path / "undone.crc")
+    again = records.session_records(spark, topic.read_stream(spark, max_per_trigger=1), path, checkpoint)
+    check_against_sql(again, sf01, records.STREAMING_SESSION_RECORDS_SQL)
+
+
+def test_board_is_right_between_batches(spark, sf001, tmp_path):
+    messages = read_table(spark, sf001, "lap_messages")
+    topic = _publish(messages, str(tmp_path / "topic"), 3)
+    views.live_timing_board(spark, topic.read_stream(spark, max_per_trigger=1), str(tmp_path / "board"), str(tmp_path / "checkpoint"))
+    laps = views.topic_laps(_slices(messages, 3).where("part = 1"))
+    want = laps.groupBy("race_year", "race_round", "session", "driver").agg(F.count_distinct("record_id"), F.max("lap_number"), F.min("lap_time_ms"), F.max("broker_time"))
+    board = spark.read.parquet(str(tmp_path / "board/version=0")).select("race_year", "race_round", "session", "driver", "laps_seen", "last_lap_number", "best_lap_ms", "last_update")
+    assert_same_rows([tuple(r) for r in board.collect()], [tuple(r) for r in want.collect()])
