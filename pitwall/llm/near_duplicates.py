@@ -25,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from pitwall.llm.words import Words, in_slices, mix, windows
 from pitwall.sources.tables import stage
@@ -82,10 +82,10 @@ def _sketches(shingles: np.ndarray, first: np.ndarray, width: int) -> np.ndarray
 
 
 def _sets(rows: DataFrame, sketches: int = 0) -> DataFrame:
-    """``id``, ``n`` (set size) and ``set_a``, ``set_b`` (a 128-bit hash of the set),
-    with so many ``sketches`` of each document; or, without sketches, ``id``, ``n``
-    and ``shingles``, the set as 32-bit hashes."""
-    names = ["id", "n", "set_a", "set_b", "sketches"] if sketches else ["id", "n", "shingles"]
+    """``id``, ``n`` (set size), ``doc_id``, ``set_a`` and ``set_b`` (a 128-bit hash of the
+    set) with so many ``sketches`` of each document; or, without sketches, ``id``, ``n``
+    and ``shingles``, the hashes in the set."""
+    names = ["id", "n", "doc_id", "set_a", "set_b", "sketches"] if sketches else ["id", "n", "shingles"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -94,9 +94,9 @@ def _sets(rows: DataFrame, sketches: int = 0) -> DataFrame:
                 sizes = np.diff(first)
                 columns = [batch.column(0).slice(begin, len(texts)), pa.array(sizes, pa.int64())]
                 if not sketches:
-                    small = (shingles >> np.uint64(32)).astype(np.uint32).view(np.int32)
-                    columns.append(pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(small)))
+                    columns.append(pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(shingles.view(np.int64))))
                 else:
+                    columns.append(batch.column(2).slice(begin, len(texts)))
                     full = np.flatnonzero(sizes)
                     sums = np.zeros((2, len(texts)), dtype=np.uint64)
                     table = np.zeros((len(texts), sketches), dtype=np.uint64)
@@ -109,7 +109,7 @@ def _sets(rows: DataFrame, sketches: int = 0) -> DataFrame:
                     columns.append(pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1) * sketches, pa.int32()), flat))
                 yield pa.RecordBatch.from_arrays(columns, names=names)
 
-    kinds = "set_a long, set_b long, sketches array<long>" if sketches else "shingles array<int>"
+    kinds = "doc_id long, set_a long, set_b long, sketches array<long>" if sketches else "shingles array<long>"
     return rows.mapInArrow(run, f"id long, n long, {kinds}")
 
 
@@ -137,20 +137,18 @@ def components(edges: DataFrame) -> DataFrame:
     return linked.unionByName(edges.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct())
 
 
-def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Per row of ``docs``: ``doc_id``, ``n_shingles`` (size of its shingle set),
-    ``component_id`` (smallest id in its group, itself included) and ``kept``
-    (whether it is that one).
-
-    Texts that are null or without words have an empty set, no links and are
-    kept.  Rows without an id are kept only if nothing else has their set; rows
-    that share an id are one document as regards links.  Other columns are ignored."""
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
+def _grouped(docs: DataFrame, percent: int, id_col: str, text_col: str) -> DataFrame:
+    """Per row of ``docs``: ``doc_id``, ``id`` (hash of its text), ``n`` (size of its shingle
+    set) and ``first``, the ``doc_id`` and ``id`` that come first in its group, null
+    for an empty set."""
+    text = F.col(text_col).cast("binary")
+    # Documents go by a hash of their texts: their own ids may be missing or shared.
+    rows = docs.select(F.xxhash64(text).alias("id"), text.alias("text"), F.col(id_col).cast("long").alias("doc_id"))
     tables = sketches_needed(percent)
     sets = stage(_sets(rows, 2 * tables), "shingle-sets")
-    full = sets.where("n > 0 AND id IS NOT NULL")
     key = ["set_a", "set_b"]
-    nodes = stage(full.groupBy(*key).agg(F.min("id").alias("node"), F.first("n").alias("n"), F.first("sketches").alias("sketches")), "distinct-sets")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "id")).alias("first")
+    nodes = stage(sets.where("n > 0").groupBy(*key).agg(F.min("id").alias("node"), F.first("n").alias("n"), F.first("sketches").alias("sketches"), first), "distinct-sets")
 
     # Keys of all tables: one sketch from each collection.
     left, right = F.slice("sketches", 1, tables), F.slice("sketches", tables + 1, tables)
@@ -169,7 +167,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
     wanted = pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id")))
     groups = components(confirmed(pairs, _sets_of(wanted, rows), percent))
 
-    node = nodes.join(groups, F.col("node") == F.col("id"), "left").select(*key, "node", F.coalesce("component", "node").alias("component"))
+    node = nodes.join(groups, F.col("node") == F.col("id"), "left").select(*key, "node", "first", F.coalesce("component", "node").alias("component"))
     node = stage(node, "hub-groups")
     # Where a bucket of more than two still has several components, not all of its pairs are settled.
     placed = buckets.join(node.select("node", "component"), "node")
@@ -181,11 +179,41 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
     ends = [members.select(F.col("id").alias(x), F.col("component").alias(f"component_{x}")) for x in "ab"]
     merged = components(more.join(ends[0], "a").join(ends[1], "b").select(F.col("component_a").alias("a"), F.col("component_b").alias("b")))
     merged = merged.select(F.col("id").alias("component"), F.col("component").alias("joined"))
-    node = node.join(merged, "component", "left").select(*key, F.coalesce("joined", "component").alias("component"))
-    out = sets.join(node, key, "left").select(
-        F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"),
-        F.when(F.col("n") > 0, F.col("component")).otherwise(F.col("id")).alias("component_id"))
-    return out.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.col("component_id").isNull()))
+    node = node.join(merged, "component", "left").select(*key, "first", F.coalesce("joined", "component").alias("component"))
+    firsts = node.groupBy("component").agg(F.min("first").alias("first"))
+    node = node.drop("first").join(firsts, "component")
+    return sets.join(node, key, "left").select("doc_id", "id", "n", F.when(F.col("n") > 0, F.col("first")).alias("first"))
+
+
+def _comes_first() -> Column:
+    return F.col("first").isNull() | (F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("id") == F.col("first.id")))
+
+
+def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Per row of ``docs``: ``doc_id``, ``n_shingles`` (size of its shingle set),
+    ``component_id`` (smallest id in its group, itself included) and ``kept``
+    (whether it is that one).
+
+    Texts that are null or without words have an empty set, no links and are
+    kept.  Rows are linked by their texts, so they may lack an id or share one: of
+    different texts with the smallest id one is kept, a group without any id has a
+    null ``component_id`` and keeps one text.  Repeated rows are kept or not together.
+    Other columns are ignored."""
+    found = _grouped(docs, percent, id_col, text_col)
+    smallest = F.when(F.col("first").isNull(), F.col("doc_id")).otherwise(F.col("first.doc_id"))
+    return found.select("doc_id", F.col("n").alias("n_shingles"), smallest.alias("component_id"), _comes_first().alias("kept"))
+
+
+def one_of_each_group(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` without near duplicates: of every group the first row stays, with
+    all its columns, and so does every row without words.  Rows with the same id and text
+    are copies of each other, whatever their other columns."""
+    found = _grouped(docs, percent, id_col, text_col).where(_comes_first()).select(F.col("doc_id").alias("__doc_id"), F.col("id").alias("__text")).distinct()
+    text = F.xxhash64(F.col(text_col).cast("binary"))
+    # The rows that stay grow with the corpus: joined by sorting at every size.
+    kept = docs.join(found.hint("merge"), F.col(id_col).cast("long").eqNullSafe(F.col("__doc_id")) & (text == F.col("__text")), "left_semi")
+    again = kept.withColumns({"__doc_id": F.col(id_col).cast("long"), "__text": text})
+    return again.dropDuplicates(["__doc_id", "__text"]).drop("__doc_id", "__text")
 
 
 def _sets_of(wanted: DataFrame, rows: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from pitwall.llm import language, near_duplicates, packing, passages, quality, secrets
@@ -111,7 +112,9 @@ def test_repeated_rows_and_missing_ids(spark):
     rows = spark.createDataFrame([(1, text), (1, text), (None, text + " x"), (2, text)], "doc_id long, text string")
     got = sorted((r.doc_id or 0, r.n_removed) for r in passages.remove_repeated_passages(rows).collect())
     assert got == [(0, 0), (1, 30), (1, 30), (2, 30)]
-    assert near_duplicates.near_duplicates(rows).count() == 4
+    # Linked by their texts, with or without an id; the smallest id stands for the group.
+    assert sorted((r.doc_id or 0, r.component_id, r.kept) for r in near_duplicates.near_duplicates(rows).collect()) == [(0, 1, False), (1, 1, True), (1, 1, True), (2, 1, False)]
+    assert sorted(r.doc_id or 0 for r in near_duplicates.one_of_each_group(rows.where("doc_id IS NULL").union(rows.where("doc_id IS NULL"))).collect()) == [0]
     # A row that is stored twice does not repeat itself.
     assert [r.n_removed for r in passages.remove_repeated_passages(rows.where("doc_id = 1").union(rows.where("doc_id = 1"))).collect()] == [0] * 4
 
@@ -214,6 +217,31 @@ def test_assigned_values_of_any_form(spark):
         assert {r.doc_id: r.text for r in secrets.mask_secrets(docs).where("doc_id >= 1000").collect()} == want
 
 
+def test_hashes_are_told_from_secrets(spark):
+    """Invented findings of each kind, in words that no example of the library uses."""
+    rng = random.Random(9)
+    hexes = lambda n: "".join(rng.choice("0123456789abcdef") for _ in range(n))
+    mixed = lambda n: "".join(rng.choice("abcdefghjkmnpqrstuvwxyzABCDEFGHJKMNPQRSTUVWXYZ23456789") for _ in range(n - 1)) + "7"
+    kinds = {
+        "commit": (lambda: f"fixed in commit {hexes(40)} last week", False), "merged": (lambda: f"Merge {hexes(40)} into main", False),
+        "checksum": (lambda: f"archive.tgz md5 {hexes(32)} ok", False), "sum after": (lambda: f"{hexes(64)} (sha256) archive.tgz", False),
+        "uuid": (lambda: f"uuid: {hexes(8)}-{hexes(4)}-4{hexes(3)}-a{hexes(3)}-{hexes(12)} was seen", False),
+        "path": (lambda: f"look at /usr/share/common/chapter{rng.randrange(99)}/overview.html there", False),
+        "key": (lambda: f"client_secret: {hexes(40)} stays private", True), "password": (lambda: f"passwd={mixed(9)} works", True),
+        "quoted": (lambda: f'apiKey = "{mixed(32)}" in settings', True),
+        "address": (lambda: f"postgres://admin:{mixed(8)}@db.local/prod is up", True)}
+    rows = [(n, make(), real, kind) for n, (kind, (make, real)) in enumerate(list(kinds.items()) * 40)]
+    frame = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
+    # Another corpus is what the forest learns from; these rows are only judged.
+    corpus = _with_secrets(spark)[1].select("doc_id", "text").where("doc_id IS NOT NULL")
+    found = {r.doc_id - 10_000 for r in secrets.scan(corpus.unionByName(frame.withColumn("doc_id", F.col("doc_id") + 10_000))).where("is_secret AND doc_id >= 10000").collect()}
+    right = {kind: sum((n in found) == real for n, _, real, k in rows if k == kind) / 40 for kind in kinds}
+    hits = sum(real for n, _, real, _ in rows if n in found)
+    assert hits / len(found) >= 0.95 and hits / 160 >= 0.95, right
+    masked = secrets.mask_secrets(spark.createDataFrame([(1, "postgres://admin:hunter2x@db.local/prod"), (2, f"see commit {hexes(40)} there")], "doc_id long, text string"))
+    assert {r.doc_id: r.text.count("[secret]") for r in masked.collect()} == {1: 1, 2: 0}
+
+
 def test_pipeline_stages(spark, docs):
     frame, columns = docs, docs.columns
     for name, step in corpus_pipeline.STAGES[:-1]:
@@ -223,6 +251,22 @@ def test_pipeline_stages(spark, docs):
     assert corpus_pipeline.STAGES[-1][1](spark, frame, "").select("doc_id").distinct().count() == frame.count()
 
 
+def test_pipeline_keeps_documents_with_missing_or_shared_ids(spark):
+    """Made-up texts in one language, some without an id or with another's, and two copies."""
+    rng = random.Random(3)
+    text = lambda: " ".join(rng.choice(["karu", "milo", "tasu", "neko"]) + rng.choice(["karu", "milo", "tasu", "neko"]) + rng.choice("abcdef") for _ in range(60))
+    rows = [(i if i > 5 else None if i < 3 else 7, text(), "aa", None, None) for i in range(40)]
+    rows += [(None, rows[0][1], "aa", "s", None), (50, rows[1][1] + " x", "aa", "s", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    for name, step in corpus_pipeline.STAGES[:-1]:
+        docs = step(spark, docs, "")
+        # From the second stage on, the copies are gone: the row with an id stays.
+        assert docs.count() == (42 if name == "language identification" else 40), name
+    found = sorted((r.doc_id or 0 for r in docs.collect()))
+    assert found[:2] == [0, 0] and found.count(7) == 4 and 50 in found
+    assert corpus_pipeline.STAGES[-1][1](spark, docs, "").count() == 40
+
+
 def test_pipeline_drops_copies_from_80_per_cent(spark):
     """Made-up texts whose shingle sets are 82 and 75 per cent alike."""
     text = [f"w{i}" for i in range(104)]
