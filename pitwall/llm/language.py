@@ -18,7 +18,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 #: n-grams are counted in 2^BUCKET_BITS buckets.
 BUCKET_BITS = 13
@@ -74,7 +74,7 @@ def _closeness(cosine: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return cosine / np.sqrt((n + 1) / (n + 200))
 
 
-def _runs(texts: list, most: int = 500) -> Iterator[tuple[int, list[str]]]:
+def _runs(texts: list | pd.Series, most: int = 500) -> Iterator[tuple[int, list[str]]]:
     for begin in range(0, len(texts), most):
         yield begin, [t or "" for t in texts[begin:begin + most]]
 
@@ -95,12 +95,12 @@ def _clusters(rows: np.ndarray, k: int, rounds: int = 20) -> np.ndarray:
 
 
 def train(docs: DataFrame, centroids: int = 4, most_texts: int = 1000, margin: float = 0.4,
-          id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
+          text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
     """Learn from labelled documents.
 
     Document frequencies count every document given.  Centroids are fitted on at
-    most ``most_texts`` documents per language, those with the smallest hashes of
-    text and id, a repeated row once.  A text is accepted from ``margin`` times the closeness that 99 per
+    most ``most_texts`` documents per language, those with the smallest
+    hashes, a repeated text once.  A text is accepted from ``margin`` times the closeness that 99 per
     cent of the training texts reach.  Rows without text or language are ignored;
     without any row the model knows no language."""
     rows = docs.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
@@ -118,7 +118,7 @@ def train(docs: DataFrame, centroids: int = 4, most_texts: int = 1000, margin: f
     found[sums["bucket"].to_numpy()] = sums["n"].to_numpy()
     idf = (np.log((1 + found[-1]) / (1 + found[:-1])) + 0.1).astype(np.float32)
 
-    hashed = rows.select(F.col(lang_col).cast("string").alias("lang"), F.xxhash64(text_col, id_col).alias("h"), F.col(text_col).alias("text"))
+    hashed = rows.select(F.col(lang_col).cast("string").alias("lang"), F.xxhash64(text_col).alias("h"), F.col(text_col).alias("text"))
     # First the hash up to which a language's texts are taken, so only that many texts are moved.
     # The smallest hashes of 64 parts come first: a common language is no single task's work.
     least = hashed.select("lang", "h", F.pmod("h", F.lit(64)).alias("part")).distinct()
@@ -150,31 +150,35 @@ def train(docs: DataFrame, centroids: int = 4, most_texts: int = 1000, margin: f
                          [r["lang"] for r in fitted], np.array([r["least"] for r in fitted]))
 
 
+def predicted(model: LanguageModel, text: Column) -> Column:
+    """``lang_pred``, ``score`` and ``rejected`` of a text, see :func:`identify`."""
+    sent = SparkSession.active().sparkContext.broadcast(model)
+
+    @F.pandas_udf("lang_pred string, score double, rejected boolean")
+    def predict(column: pd.Series, letters: pd.Series) -> pd.DataFrame:
+        model = sent.value
+        centroids = model.centroids.T.astype(np.float32)
+        names = np.array([*model.languages, UNKNOWN], dtype=object)
+        out = []
+        for begin, texts in _runs(column):
+            best, score, close = np.full(len(texts), len(names) - 1), np.zeros(len(texts)), np.zeros(len(texts))
+            if len(names) > 1:
+                known = letters.iloc[begin:begin + len(texts)].to_numpy(dtype=bool)
+                counts = _counts(texts)
+                cosine = _vectors(counts, model.idf).astype(np.float32) @ centroids
+                best = np.where(known, cosine.argmax(axis=1), best)
+                score = np.where(known, cosine.max(axis=1), 0.0).clip(0.0, 1.0).astype(np.float64)
+                close = _closeness(score, counts)
+            out.append(pd.DataFrame({"lang_pred": names[best], "score": score, "rejected": close < np.append(model.least, np.inf)[best]}))
+        return pd.concat(out, ignore_index=True)
+
+    return predict(text, F.coalesce(text.rlike(r"\p{L}"), F.lit(False)))
+
+
 def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row: ``doc_id``, ``lang_pred`` (the nearest centroid's language),
     ``score`` (its cosine, 0 to 1) and ``rejected`` (too far from every learned language).
 
     A text that is null or has no letter gets ``und``, score 0, and is rejected;
     so does every text if the model knows no language.  Other columns are ignored."""
-    sent = docs.sparkSession.sparkContext.broadcast(model)
-
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = sent.value
-        centroids = model.centroids.T.astype(np.float32)
-        names = np.array([*model.languages, UNKNOWN], dtype=object)
-        for batch in batches:
-            for begin, texts in _runs(batch.column(1).to_pylist()):
-                best, score, close = np.full(len(texts), len(names) - 1), np.zeros(len(texts)), np.zeros(len(texts))
-                if len(names) > 1:
-                    known = batch.column(2).slice(begin, len(texts)).to_numpy(zero_copy_only=False).astype(bool)
-                    counts = _counts(texts)
-                    cosine = _vectors(counts, model.idf).astype(np.float32) @ centroids
-                    best = np.where(known, cosine.argmax(axis=1), best)
-                    score = np.where(known, cosine.max(axis=1), 0.0).clip(0.0, 1.0).astype(np.float64)
-                    close = _closeness(score, counts)
-                rejected = close < np.append(model.least, np.inf)[best]
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(begin, len(texts)), pa.array(names[best], pa.string()), pa.array(score), pa.array(rejected)], names=["doc_id", "lang_pred", "score", "rejected"])
-
-    text = F.col(text_col)
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), text.alias("text"), F.coalesce(text.rlike(r"\p{L}"), F.lit(False)).alias("letters"))
-    return rows.mapInArrow(predict, "doc_id long, lang_pred string, score double, rejected boolean")
+    return docs.select(F.col(id_col).cast("long").alias("doc_id"), predicted(model, F.col(text_col)).alias("found")).select("doc_id", "found.*")
