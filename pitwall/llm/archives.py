@@ -132,6 +132,10 @@ class ZipDirectory:
         return header + 30 + name_size + extra_size, size
 
 
+#: Packages are read by up to so many tasks, each reading several parts beyond that.
+MOST_TASKS = 20_000
+
+
 def write_packages(pages: DataFrame, folder: str | None = None, date: str = "1970-01-01T00:00:00Z", min_revisit_bytes: int = 0,
                    package_bytes: int = 64_000_000, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """Write one WARC record per page into packages of about ``package_bytes``.
@@ -193,4 +197,6 @@ def read_packages(packages: DataFrame, with_payload: bool = True, records_at_onc
 
     parts = packages.select("path", F.explode(F.sequence(F.lit(0), F.col("records") - 1, F.lit(records_at_once))).alias("first"))
     schema = _RECORDS if with_payload else _RECORDS.removesuffix(", payload binary")
-    return parts.repartition("path", "first").mapInArrow(read, schema)
+    # Few small rows stand for much to read: the number of tasks is given, so they aren't merged.
+    tasks = max(1, min(packages.agg(F.sum(F.ceil(F.col("records") / records_at_once))).first()[0] or 0, MOST_TASKS))
+    return parts.repartition(tasks, "path", "first").mapInArrow(read, schema)
