@@ -149,6 +149,10 @@ def _piece_ids(content: str, kind: str) -> PieceIds:
     return PieceIds(content, kind)
 
 
+#: Token files are written and read by up to so many tasks, each with several files beyond that.
+MOST_TASKS = 20_000
+
+
 def write_token_files(docs: DataFrame, vocabulary: str | None = None, end_id: int = 2, folder: str | None = None,
                       bytes_per_file: int = 16_000_000, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Tokenise whole texts, append ``end_id`` to each and write the ids, in
@@ -168,21 +172,30 @@ def write_token_files(docs: DataFrame, vocabulary: str | None = None, end_id: in
     sent = spark.sparkContext.broadcast(content)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces, end, out = _piece_ids(sent.value, kind), np.array([end_id], dtype=kind).tobytes(), None
+        pieces, end, out, size = _piece_ids(sent.value, kind), np.array([end_id], dtype=kind).tobytes(), None, 0
+        number = TaskContext.get().partitionId() << 32
+
+        def closed() -> pa.RecordBatch:
+            out.close()
+            return pa.RecordBatch.from_pylist([{"file": number, "path": out.path, "n_docs": len(out.docs), "n_ids": out.starts[-1]}])
+
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                out = out or TokenFileWriter(folder, width)
-                out.add(doc_id, np.frombuffer(pieces.encode(text.as_py() or "") + end, dtype=kind))
+                if out and size >= bytes_per_file:
+                    yield closed()
+                    out, size, number = None, 0, number + 1
+                out, text = out or TokenFileWriter(folder, width), text.as_py() or ""
+                out.add(doc_id, np.frombuffer(pieces.encode(text) + end, dtype=kind))
+                size += len(text)
         if out:
-            out.close()
-            yield pa.RecordBatch.from_pylist([{"file": TaskContext.get().partitionId(), "path": out.path, "n_docs": len(out.docs), "n_ids": out.starts[-1]}])
+            yield closed()
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     order = [F.asc_nulls_first("doc_id"), F.asc_nulls_first("text")]
-    ordered = rows.repartitionByRange(max(1, math.ceil(total / bytes_per_file)), order[0]).sortWithinPartitions(*order)
+    ordered = rows.repartitionByRange(max(1, min(math.ceil(total / bytes_per_file), MOST_TASKS)), order[0]).sortWithinPartitions(*order)
     files = stage(ordered.mapInArrow(write, "file long, path string, n_docs long, n_ids long"), "token-file-list")
-    # One row per file, so one ordered window over them is small.
+    # One small row per file: a million of them stand for some 16 TB of text.
     before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
     return files.withColumn("start", F.coalesce(F.sum("n_ids").over(before), F.lit(0)))
 
@@ -208,5 +221,5 @@ def read_token_files(files: DataFrame, ids_at_once: int = 1_000_000) -> DataFram
                         pa.array(np.diff(file.starts[at:upto + 1]), pa.int64()), pa.array(crcs, pa.int64())], names=["doc_id", "start", "n_tokens", "ids_crc32"])
                     at = upto
 
-    spread = files.select("path", "start").repartition(max(1, files.count()), "path")
+    spread = files.select("path", "start").repartition(max(1, min(files.count(), MOST_TASKS)), "path")
     return spread.mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")

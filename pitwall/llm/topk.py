@@ -84,7 +84,7 @@ def top_k(vectors: DataFrame, is_query, k: int = 10, block: int = 4096) -> DataF
         rows = queries.where(F.col("block") == i).select("id", "v").orderBy("id").toArrow()
         if len(rows):
             matrix = _matrix(rows["v"].combine_chunks(), width)
-            if float(np.abs(matrix).max(initial=0)) * most * width >= 2.0**62:
+            if float(np.abs(matrix).astype(np.float64).sum(axis=1).max()) * most >= 2.0**62:
                 raise ArithmeticError("inner products of these vectors don't fit in 64 bits")
             _best(vectors, rows["id"].to_numpy(), matrix, int(most), k).write.mode("append").parquet(out)
     return spark.read.schema(_RESULT).parquet(out)

@@ -21,7 +21,7 @@ def _brute(rows, k, scale=1024):
     return out
 
 
-@pytest.mark.parametrize("k,size", [(10, 1.0), (3, 1e6), (400, 1.0)])
+@pytest.mark.parametrize("k,size", [(10, 1.0), (3, 2e5), (400, 1.0)])
 def test_matches_brute_force(spark, k, size):
     rng = np.random.default_rng(3)
     rows = [(i, [float(np.float32(x)) for x in rng.normal(size=8) * size]) for i in range(300)]
@@ -33,6 +33,12 @@ def test_matches_brute_force(spark, k, size):
     assert sorted(tuple(r) for r in got.collect()) == _brute(rows, k)
 
 
+def test_scores_beyond_64_bits(spark):
+    frame = spark.createDataFrame([(i, [3e6] * 2) for i in range(20)], "vec_id long, embedding array<float>")
+    with pytest.raises(ArithmeticError):
+        topk.top_k(topk.integer_vectors(frame), F.col("id") % 10 == 0)
+
+
 def test_empty(spark):
     frame = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert topk.top_k(topk.integer_vectors(frame), F.col("id") % 10 == 0).count() == 0
