@@ -3,7 +3,9 @@
 Each stage takes the documents that the one before kept, does its work on all of
 them and hands on the table of documents: unknown languages go, one document of
 each near-duplicate group stays, passages that occur earlier are cut, secrets are
-masked.  The last stage lays the rest out in training sequences.
+masked.  The last stage lays the rest out in training sequences.  Every document is
+judged by its own row, so those without an id, or with one that others have too, pass
+through like all others.
 
 Stages write their result to the cluster's shared folder, so a failed stage
 starts again from the one before.
@@ -25,14 +27,12 @@ def _with_text(docs: DataFrame, text: str) -> DataFrame:
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in none of the languages that the labelled ones teach."""
-    rejected = language.identify(docs, language.train(docs)).where("rejected").select(F.col("doc_id").alias("__gone")).distinct()
-    return docs.join(rejected, F.col("doc_id").eqNullSafe(F.col("__gone")), "left_anti")
+    return docs.where(~language.predicted(language.train(docs), F.col("text"))["rejected"])
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of every group that is 80 per cent alike, once."""
-    kept = near_duplicates.near_duplicates(docs, percent=80).where("kept").select(F.col("doc_id").alias("__kept")).distinct()
-    return docs.join(kept.hint("merge"), F.col("doc_id") == F.col("__kept"), "left_semi").dropDuplicates(["doc_id"])
+    """Keep one document of every group that is 80 per cent alike."""
+    return near_duplicates.one_of_each_group(docs, percent=80)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
