@@ -110,7 +110,8 @@ def _with_paths(levels: list[DataFrame], roots: DataFrame) -> DataFrame:
         inner = runs.select("*", F.explode(F.sequence(F.lit(0), F.size("digests") - 1)).alias("slot"))
         inner = inner.select("tree", F.concat(_step(F.col("slot")), "path").alias("path"), *extra, (F.col("run") * FANOUT + F.col("slot")).alias("run"))
         waiting = above.join(level.select("tree").distinct(), "tree", "left_anti")
-        above = inner.unionByName(waiting)
+        # Stored, as the next level uses it twice.
+        above = stage(inner.unionByName(waiting), "tree-paths")
     return levels[0].join(above, ["tree", "run"])
 
 
