@@ -20,6 +20,8 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
+from pitwall.llm.words import use_short_batches
+
 #: n-grams are counted in 2^BUCKET_BITS buckets.
 BUCKET_BITS = 13
 DIM = 1 << BUCKET_BITS
@@ -74,7 +76,7 @@ def _closeness(cosine: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return cosine / np.sqrt((n + 1) / (n + 200))
 
 
-def _runs(texts: list | pd.Series, most: int = 500) -> Iterator[tuple[int, list[str]]]:
+def _runs(texts: list | pd.Series, most: int = 100) -> Iterator[tuple[int, list[str]]]:
     for begin in range(0, len(texts), most):
         yield begin, [t or "" for t in texts[begin:begin + most]]
 
@@ -103,6 +105,7 @@ def train(docs: DataFrame, centroids: int = 4, most_texts: int = 1000, margin: f
     hashes, a repeated text once.  A text is accepted from ``margin`` times the closeness that 99 per
     cent of the training texts reach.  Rows without text or language are ignored;
     without any row the model knows no language."""
+    use_short_batches(docs.sparkSession)
     rows = docs.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

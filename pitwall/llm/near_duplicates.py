@@ -27,7 +27,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
-from pitwall.llm.words import Words, in_slices, mix, windows
+from pitwall.llm.words import Words, in_slices, mix, use_short_batches, windows
 from pitwall.sources.tables import stage
 
 SHINGLE = 5
@@ -141,6 +141,7 @@ def _grouped(docs: DataFrame, percent: int, id_col: str, text_col: str) -> DataF
     """Per row of ``docs``: ``doc_id``, ``id`` (hash of its text), ``n`` (size of its shingle
     set) and ``first``, the ``doc_id`` and ``id`` that come first in its group, null
     for an empty set."""
+    use_short_batches(docs.sparkSession)
     text = F.col(text_col).cast("binary")
     # Documents go by a hash of their texts: their own ids may be missing or shared.
     rows = docs.select(F.xxhash64(text).alias("id"), text.alias("text"), F.col(id_col).cast("long").alias("doc_id"))

@@ -15,6 +15,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 SPACE = np.zeros(256, dtype=bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -75,6 +76,15 @@ class Words:
         self.hashes = mix((sums[self.end] - sums[self.start]) * down[self.start] + (self.end - self.start).astype(np.uint64))
 
 
+def use_short_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Send texts to Python ``rows`` at a time unless the session chose a number: whole
+    texts are long, and Spark's 10,000 rows would take much of an executor's memory.
+    Holds for the session from then on."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if spark.conf.get(key) == "10000":
+        spark.conf.set(key, rows)
+
+
 def in_slices(texts: pa.Array, most_bytes: int = 1 << 20) -> Iterator[tuple[int, list[bytes]]]:
     """A column of UTF-8 bytes (null as empty) in runs of about ``most_bytes``,
     each with the position of its first text; a longer text is a run of its own."""
