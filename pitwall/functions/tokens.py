@@ -32,7 +32,11 @@ def normalize_code(c) -> Column:
     return F.upper(F.trim(_col(c)))
 
 
+def strip_whitespace_sql(c: str) -> str:
+    """:func:`strip_whitespace` as SQL text, for the statements the tests run in DuckDB."""
+    return f"regexp_replace({c}, '^{_EDGE_SPACE}|{_EDGE_SPACE}$', '', 'g')"
+
+
 def safe_token_sql(c: str, fallback: str) -> str:
-    """The same token rule as SQL text, for the statements the tests run in DuckDB."""
-    stripped = f"regexp_replace({c}, '^{_EDGE_SPACE}|{_EDGE_SPACE}$', '', 'g')"
-    return f"coalesce(nullif(regexp_replace({stripped}, '{UNSAFE_RUN}', '_', 'g'), ''), '{fallback}')"
+    """:func:`safe_token` as SQL text."""
+    return f"coalesce(nullif(regexp_replace({strip_whitespace_sql(c)}, '{UNSAFE_RUN}', '_', 'g'), ''), '{fallback}')"

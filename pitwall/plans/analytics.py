@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from pitwall.operators import approx, gold, laps, sessions, strategy
+from pitwall.operators import approx, gold, laps, races, sessions, strategy
 from pitwall.plans.common import bronze_rows, materialize, silver_laps
 from pitwall.schemas import DRIVER_KEY
 
@@ -140,3 +140,13 @@ def stint_pit_loss(spark: SparkSession, base: str) -> DataFrame:
 def race_strategies(spark: SparkSession, base: str) -> DataFrame:
     """Tire strategies of every race and sprint, who ran them and how fast."""
     return strategy.race_strategies(_stored_silver(spark, base), read_table(spark, base, "pit_stops"))
+
+
+def race_results(spark: SparkSession, base: str) -> DataFrame:
+    """Final classification of every race and sprint."""
+    return races.race_results(silver_laps(spark, base))
+
+
+def undercut_outcomes(spark: SparkSession, base: str) -> DataFrame:
+    """Whether stopping before a rival paid off."""
+    return races.undercut_outcomes(_stored_silver(spark, base), read_table(spark, base, "pit_stops"))

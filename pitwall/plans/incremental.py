@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pitwall import schemas
 from pitwall.operators import gold
 from pitwall.operators.ordered import null_safe_keys
-from pitwall.operators.silver import build_silver
+from pitwall.operators.silver import build_silver, dedupe_records, repaired_laps
 from pitwall.plans.common import bronze_rows
 from pitwall.sources.releases import current_release, publish_release, read_release
 from pitwall.sources.tables import stage, work_dir
@@ -90,10 +90,33 @@ def touched_sessions(increment: DataFrame) -> DataFrame:
     return build_silver(increment).select(*schemas.SESSION_KEY).distinct()
 
 
-def _restrict(df: DataFrame, keys: DataFrame, keep: bool) -> DataFrame:
-    left, nk = null_safe_keys(df, schemas.SESSION_KEY)
-    right, _ = null_safe_keys(keys, schemas.SESSION_KEY)
-    return left.join(right.drop(*schemas.SESSION_KEY), nk, "left_semi" if keep else "left_anti").drop(*nk)
+def _restrict(df: DataFrame, keys: DataFrame, keep: bool, on: list[str] = schemas.SESSION_KEY) -> DataFrame:
+    left, nk = null_safe_keys(df, on)
+    right, _ = null_safe_keys(keys.select(*on), on)
+    return left.join(right.drop(*on), nk, "left_semi" if keep else "left_anti").drop(*nk)
+
+
+def repair_silver(spark: SparkSession, bronze: DataFrame, silver_path: str) -> DataFrame:
+    """Add to a stored silver table the rejected laps of ``bronze`` that can be repaired
+    and that it does not hold yet, by record id or by lap.  Returns the added laps, with
+    the names of their ``repaired`` columns; a second run adds none."""
+    found = stage(repaired_laps(bronze), "repaired-laps")
+    silver = read_silver_table(spark, silver_path)
+    for key in (["record_id"], [*schemas.DRIVER_KEY, "lap_number"]):
+        # Silver is cut down to the few laps in question first, so it need not be shuffled.
+        found = _restrict(found, _restrict(silver.select(*key), found, keep=True, on=key), keep=False, on=key)
+    added = stage(dedupe_records(found), "added-laps")
+    added.select(*schemas.SILVER_COLUMNS).write.mode("append").partitionBy("race_year").parquet(silver_path)
+    return added
+
+
+def repair_rejected_laps(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Build silver from the stored bronze, then add the laps it rejected for a damage
+    that can be repaired; returns those."""
+    silver_path = f"{out or work_dir(spark, 'repair')}/silver"
+    bronze = bronze_rows(spark, base)
+    write_silver_table(build_silver(bronze), silver_path)
+    return repair_silver(spark, bronze, silver_path).select("record_id", *schemas.DRIVER_KEY, "lap_number", "lap_time_ms", "event_timestamp", "repaired")
 
 
 def refresh_gold(spark: SparkSession, silver_path: str, gold_root: str, touched: DataFrame) -> None:
