@@ -9,8 +9,8 @@ from pitwall import schemas
 from pitwall.functions.records import iso_timestamp
 from pitwall.functions.tokens import safe_token, safe_token_sql
 from pitwall.operators.ordered import null_safe_keys
-from pitwall.operators.silver import type_laps
-from pitwall.sql import TYPED_MESSAGES_SQL
+from pitwall.operators.silver import is_valid, type_laps
+from pitwall.sql import TYPED_LAPS_SQL, TYPED_MESSAGES_SQL, VALID_SQL
 
 UNKNOWN_SESSION = "UNKNOWN_SESSION"
 UNKNOWN_DRIVER = "UNKNOWN_DRIVER"
@@ -66,6 +66,37 @@ FROM bronze_laps GROUP BY ALL
 """
 
 
+SHARD = ["session_key", "driver_key", "run_id"]
+
+
+def shard_records(bronze: DataFrame, *more: str) -> DataFrame:
+    """How many ``rows`` every shard of a run has of each record id, valid and not."""
+    return type_laps(bronze).groupBy(*SHARD, *more, "record_id", is_valid().alias("valid")).agg(F.count(F.lit(1)).alias("rows"))
+
+
+def superseded_shards(records: DataFrame) -> DataFrame:
+    """Per shard of a run its ``rows`` and whether it holds nothing new (``removed``): the
+    default run or runs with a greater tag have all of its records, and a valid copy of
+    every valid one.  Shards of the default run, and those with a row without record id,
+    always hold something.  Takes :func:`shard_records`, read twice."""
+    # In this order the default run comes after all tagged ones.
+    run = F.struct(F.col("run_id").isNull().alias("default"), F.coalesce("run_id", F.lit("")).alias("tag"))
+    last = records.where("record_id IS NOT NULL").groupBy("record_id").agg(F.max(run).alias("last"), F.max(F.when(F.col("valid"), run)).alias("last_valid"))
+    held = F.coalesce(F.when(F.col("valid"), F.col("last_valid")).otherwise(F.col("last")) > run, F.lit(False))
+    return records.join(last, "record_id", "left").groupBy(*SHARD).agg(F.sum("rows").alias("rows"), F.every(held).alias("removed"))
+
+
+SUPERSEDED_SHARDS_SQL = f"""
+WITH t AS (SELECT *, {safe_token_sql('session', UNKNOWN_SESSION)} AS session_key, {safe_token_sql('Driver', UNKNOWN_DRIVER)} AS driver_key,
+                  nullif({safe_token_sql('run_id', '')}, '') AS run, coalesce({VALID_SQL}, false) AS valid FROM ({TYPED_LAPS_SQL})),
+b AS (SELECT record_id, bool_or(run IS NULL) AS any_default, max(run) AS any_run,
+             bool_or(run IS NULL AND valid) AS valid_default, max(run) FILTER (valid) AS valid_run FROM t WHERE record_id IS NOT NULL GROUP BY ALL)
+SELECT session_key, driver_key, run AS run_id, count(*) AS "rows",
+       run IS NOT NULL AND bool_and(coalesce(CASE WHEN valid THEN valid_default OR valid_run > run ELSE any_default OR any_run > run END, false)) AS removed
+FROM t LEFT JOIN b USING (record_id) GROUP BY session_key, driver_key, run
+"""
+
+
 def duplicate_delivery_report(bronze: DataFrame) -> DataFrame:
     """Record ids landed more than once: copies, runs, producer times, offsets."""
     return bronze.where(F.col("record_id").isNotNull()).groupBy("record_id").agg(

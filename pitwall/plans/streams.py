@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from pitwall import schemas
+from pitwall.functions.tokens import safe_token
 from pitwall.operators.bronze import route_records
 from pitwall.operators.silver import build_silver
 from pitwall.plans.common import bronze_rows
@@ -101,6 +102,15 @@ def compact_bronze_store(spark: SparkSession, base: str, rows_per_file: int = 1_
     return bronze_store.shard_files(spark, f"{root}/bronze").select("session_key", "driver_key", "rows", "files")
 
 
+def prune_bronze_runs(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Land the stored bronze in a store, then free it of rerun shards that hold nothing
+    new; returns every shard with its rows and whether it was removed."""
+    store = f"{out or work_dir(spark, 'prune')}/bronze"
+    run = F.nullif(safe_token("run_id", ""), F.lit(""))
+    bronze_store.write_batch(_routed_stored_bronze(spark, base).withColumn("run_id", run), store, 0)
+    return bronze_store.prune_runs(spark, store)
+
+
 def replace_bronze_session(spark: SparkSession, base: str, target: str | None = "R") -> DataFrame:
     """Land the stored bronze in the store, then clear every shard of one
     session code (all races and runs) and land that session's messages from

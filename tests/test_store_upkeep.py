@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitwall.operators import gold
+from pitwall.operators.bronze import SUPERSEDED_SHARDS_SQL
 from pitwall.operators.quality import DataQualityError
 from pitwall.operators.silver import build_silver
 from pitwall.plans import incremental, layers, streams
@@ -16,6 +17,8 @@ from pitwall.sources.tables import read_table, stage
 from pitwall.sources.topic import stage_topic
 from pitwall.streaming.ingest import ingest_bronze
 
+from conftest import check_against_sql
+
 
 def _rows(frame, *columns):
     return sorted(map(tuple, frame.select(*columns).collect()), key=str)
@@ -115,3 +118,21 @@ def test_release_report(spark, sf001):
     counts = {r.table_name: r.row_count for r in layers.build_gold_tables(spark, sf001).collect()}
     assert {r.table_name: r.row_count for r in found if r.is_current} == counts
     assert sorted((r.release, r.is_current) for r in found) == [(1, False)] * 3 + [(2, True)] * 3
+
+
+def test_pruning_keeps_silver_whole(spark, sf01, tmp_path):
+    store = str(tmp_path / "bronze")
+    rows = check_against_sql(streams.prune_bronze_runs(spark, sf01, str(tmp_path)), sf01, SUPERSEDED_SHARDS_SQL)
+    removed = sum(r[3] for r in rows if r[4])
+    assert removed > 0 and all(r[2] for r in rows if r[4])
+    left = bronze_store.read_store(spark, store)
+    assert left.count() == sum(r[3] for r in rows) - removed
+    assert _rows(build_silver(left), "record_id") == _rows(silver_laps(spark, sf01), "record_id")
+    assert bronze_store.prune_runs(spark, store).where("removed").isEmpty()
+    unused = bronze_store.unused_files(spark, store)
+    assert unused.count() > 0 and bronze_store.shard_files(spark, store).agg(F.sum("rows")).first()[0] == left.count()
+    # What was pruned stays away when the store is compacted, here after one more batch.
+    kept = left.count()
+    bronze_store.write_batch(stage(left, "again").drop("session_dir", "driver_dir", "batch_id"), store, 1)
+    assert bronze_store.compact(spark, store)
+    assert bronze_store.read_store(spark, store).count() == 2 * kept
