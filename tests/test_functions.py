@@ -4,6 +4,7 @@ import hashlib
 
 from pyspark.sql import functions as F
 
+from pitwall.functions.records import lap_number_text
 from pitwall.functions import (format_duration_us, iso_timestamp, lap_number, lenient_double, parse_duration_ms,
                                parse_timestamp, record_id, safe_token, shard_name, encode_json, decode_json)
 from pitwall import schemas
@@ -62,3 +63,8 @@ def test_format_then_parse_whole_milliseconds(spark):
     df = spark.range(0, 200000, 997).withColumn("us", F.col("id") * 1000)
     bad = df.where(parse_duration_ms(format_duration_us("us")) != F.col("id")).count()
     assert bad == 0
+
+
+def test_large_lap_numbers_have_no_exponent(spark):
+    rows = spark.createDataFrame([(5.0,), (7.9,), (12345678.9,), (20000000.0,), (None,)], "n double")
+    assert [r[0] for r in rows.select(lap_number_text("n")).collect()] == ["5.0", "7.9", "12345678.9", "20000000.0", None]
