@@ -43,7 +43,7 @@ def document_quality(spark: SparkSession, base: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
-    """Place of every document in training sequences of 2048 words."""
+    """Place of every document in training sequences of 2048 tokens."""
     return packing.pack_documents(read_table(spark, base, "documents"))
 
 

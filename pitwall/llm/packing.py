@@ -14,10 +14,10 @@ are distributed, and at most the last few sequences of a group stay open.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import pandas as pd
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
+
+from pitwall.llm.token_files import token_count
 
 
 class Sequences:
@@ -68,38 +68,43 @@ def _bits(values: pd.Series) -> list[int]:
 
 
 def pack_documents(docs: DataFrame, capacity: int = 2048, docs_per_group: int = 5000, id_col: str = "doc_id",
-                   text_col: str = "text", source_col: str = "source") -> DataFrame:
+                   text_col: str = "text", source_col: str = "source", cluster_col: str | None = None,
+                   length: Column | None = None, vocabulary: str | None = None) -> DataFrame:
     """Where every document goes: one row per piece with ``doc_id``,
     ``sequence_id``, ``position`` in the sequence, ``start`` and ``length`` of the
-    piece in the document, all in words.
+    piece in the document, all in tokens of ``vocabulary``, or in whatever ``length``
+    counts.
 
     A document longer than ``capacity`` is cut: its full pieces fill sequences of
-    their own and the rest is packed like a short document.  Equal texts, but for
-    case and white space at the ends, form a duplicate cluster.  A null source
-    conflicts with none; a text that is null or without words takes no room and
-    stands at position 0 of no sequence (null).  Repeated rows are packed each,
-    never together.  Other columns are ignored, an empty table gives no rows."""
+    their own and the rest is packed like a short document.  Documents with the same
+    value in ``cluster_col`` form a duplicate cluster, such as the groups that
+    ``near_duplicates`` finds; without that column, texts do that are equal but for
+    case and white space at the ends.  A null source or cluster conflicts with none; a
+    text that is null or without tokens takes no room and stands at position 0 of no
+    sequence (null).  Repeated rows are packed each, never together unless their
+    cluster is null.  Other columns are ignored, an empty table gives no rows."""
     text = F.col(text_col)
+    same = F.xxhash64(F.lower(F.trim(text)))
+    length = token_count(docs.sparkSession, text, vocabulary) if length is None else length
     rows = docs.select(
-        F.col(id_col).cast("long").alias("doc_id"), F.col(source_col).cast("string").alias("source"),
-        F.xxhash64(F.lower(F.trim(text))).alias("cluster"),
-        F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long").alias("words"))
+        F.col(id_col).cast("long").alias("doc_id"), F.col(source_col).cast("string").alias("source"), same.alias("text"),
+        (F.col(cluster_col).cast("string") if cluster_col else same).alias("cluster"), F.coalesce(length, F.lit(0)).cast("long").alias("size"))
     groups = max(1, -(-docs.count() // docs_per_group))
     # Rows that repeat an id are spread too: the hash takes in the text.
-    rows = rows.withColumn("group", F.pmod(F.xxhash64("doc_id", "cluster", F.when(F.col("doc_id").isNull(), F.rand(7))), F.lit(groups)))
+    rows = rows.withColumn("group", F.pmod(F.xxhash64("doc_id", "text", F.when(F.col("doc_id").isNull(), F.rand(7))), F.lit(groups)))
 
     def pack(group: tuple, part: pd.DataFrame) -> pd.DataFrame:
-        part = part.assign(source=_bits(part["source"]), cluster=_bits(part["cluster"]), rest=part["words"] % capacity)
-        part = part.sort_values(["rest", "doc_id", "words"], ascending=[False, True, True], kind="stable")
+        part = part.assign(source=_bits(part["source"]), cluster=_bits(part["cluster"]), rest=part["size"] % capacity)
+        part = part.sort_values(["rest", "doc_id", "size"], ascending=[False, True, True], kind="stable")
         sequences, out = Sequences(capacity), []
-        for doc_id, words, rest, source, cluster in zip(part["doc_id"], part["words"], part["rest"], part["source"], part["cluster"]):
-            for start in range(0, words - rest, capacity):
+        for doc_id, size, rest, source, cluster in zip(part["doc_id"], part["size"], part["rest"], part["source"], part["cluster"]):
+            for start in range(0, size - rest, capacity):
                 out.append((doc_id, sequences.count, 0, start, capacity))
                 sequences.count += 1
             if rest:
                 number, position = sequences.place(rest, source, cluster)
-                out.append((doc_id, number, position, words - rest, rest))
-            elif not words:
+                out.append((doc_id, number, position, size - rest, rest))
+            elif not size:
                 out.append((doc_id, None, 0, 0, 0))
         frame = pd.DataFrame(out, columns=["doc_id", "sequence_id", "position", "start", "length"])
         # Numbers of different groups never meet: groups take turns.

@@ -23,12 +23,13 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from tokenizers import Tokenizer
 
 from pitwall.llm.bpe import ByteVocabulary
 from pitwall.llm.files import open_new, open_stored
 from pitwall.llm.pieces import read_vocabulary, split
+from pitwall.llm.words import use_short_batches
 from pitwall.sources.tables import stage, work_dir
 
 BLOCK = 65_536
@@ -149,6 +150,19 @@ def _piece_ids(content: str, kind: str) -> PieceIds:
     return PieceIds(content, kind)
 
 
+def token_count(spark: SparkSession, text: Column, vocabulary: str | None = None) -> Column:
+    """Number of tokens in whole texts, 0 for a null one."""
+    sent = spark.sparkContext.broadcast(read_vocabulary(vocabulary))
+    use_short_batches(spark)
+
+    @F.arrow_udf("long")
+    def count(texts: pa.Array) -> pa.Array:
+        pieces = _piece_ids(sent.value, "<u4")
+        return pa.array([len(pieces.encode(t.as_py() or "")) // 4 for t in texts], pa.int64())
+
+    return count(text)
+
+
 #: Token files are written and read by up to so many tasks, each with several files beyond that.
 MOST_TASKS = 20_000
 

@@ -6,9 +6,11 @@ import re
 
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from pitwall.llm import language, near_duplicates, packing, passages, quality, secrets
+from pitwall.llm.pieces import read_vocabulary
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -122,7 +124,7 @@ def test_repeated_rows_and_missing_ids(spark):
 def test_packing(docs):
     words = {i: len(_words(t)) for i, t in _texts()}
     source, text = {i: i % 3 for i in words}, {i: (t or "").strip(" ").lower() for i, t in _texts()}
-    got = packing.pack_documents(docs, capacity=128, docs_per_group=40).collect()
+    got = packing.pack_documents(docs, capacity=128, docs_per_group=40, length=F.regexp_count("text", F.lit(WORD.pattern))).collect()
     sequences, pieces = {}, {}
     for r in got:
         pieces.setdefault(r.doc_id, []).append((r.start, r.length))
@@ -144,6 +146,26 @@ def test_packing(docs):
     assert packing.pack_documents(docs.limit(0)).count() == 0
 
 
+def test_packing_by_tokens_and_given_clusters(spark):
+    """Made-up texts: 20 near copies from different sources, one long text, others, rows without a cluster."""
+    library, rng = Tokenizer.from_str(read_vocabulary(None)), random.Random(4)
+    text = lambda n: " ".join(rng.choice(["tokenization", "a", "unbelievable!", "x7", "É"]) for _ in range(n))
+    near = text(9)
+    rows = [(i, f"{near} {i}", f"s{i}", 1) for i in range(20)] + [(20, text(400), "s20", 2), (21, None, None, None), (22, "", "s1", 3)]
+    rows += [(i, text(rng.randint(1, 12)), None, None if i % 2 else i) for i in range(23, 60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, cluster long")
+    tokens = {i: len(library.encode(t or "", add_special_tokens=False).ids) for i, t, *_ in rows}
+    got = packing.pack_documents(docs, capacity=100, cluster_col="cluster").collect()
+    packed, sequences = dict.fromkeys(tokens, 0), {}
+    for r in got:
+        packed[r.doc_id] += r.length
+        if r.sequence_id is not None:
+            sequences.setdefault(r.sequence_id, []).append(r)
+    assert packed == tokens
+    assert all(sum(r.length for r in s) <= 100 and sum(r.doc_id < 20 for r in s) <= 1 for s in sequences.values())
+    assert len({r.sequence_id for r in got if r.doc_id < 20}) == 20 and len(sequences) < len(rows)
+
+
 def test_tightest_compatible_sequence():
     s = packing.Sequences(10)
     assert s.place(7, 1, 1) == (0, 0) and s.place(6, 2, 2) == (1, 0)
