@@ -2,8 +2,7 @@
 refresh gold only for the sessions it touched.
 
 Silver is stored partitioned by ``race_year`` so a refresh reads only the
-years of touched sessions (dynamic partition pruning on the join with the
-touched keys).  Merging is an insert of record ids silver does not hold yet:
+years of touched sessions.  Merging is an insert of record ids silver does not hold yet:
 existing rows are never rewritten, so a repeated merge is a no-op.  Gold
 tables are stored partitioned the same way, and a refresh rewrites only the
 partitions of touched years, leaving every other file untouched.
@@ -119,24 +118,29 @@ def repair_rejected_laps(spark: SparkSession, base: str, out: str | None = None)
     return repair_silver(spark, bronze, silver_path).select("record_id", *schemas.DRIVER_KEY, "lap_number", "lap_time_ms", "event_timestamp", "repaired")
 
 
+def in_seasons(df: DataFrame, years: list[int | None]) -> DataFrame:
+    """Rows of the given seasons.  The condition names them, so of a table stored by
+    season only their folders are read."""
+    known = F.col("race_year").isin([y for y in years if y is not None])
+    return df.where(known | F.col("race_year").isNull() if None in years else known)
+
+
 def refresh_gold(spark: SparkSession, silver_path: str, gold_root: str, touched: DataFrame) -> None:
     """Recompute the gold rows of touched sessions from silver and replace
     them in every gold table; rows of other sessions stay as they are, and
     partitions of untouched seasons are not rewritten."""
-    touched = touched.persist()
-    silver = _restrict(read_silver_table(spark, silver_path), touched, keep=True)
+    touched = stage(touched, "touched-sessions")
+    years = [r[0] for r in touched.select("race_year").distinct().collect()]
+    silver = stage(_restrict(in_seasons(read_silver_table(spark, silver_path), years), touched, keep=True), "touched-silver")
     for name, build in gold.GOLD_TABLES.items():
         path = f"{gold_root}/{name}"
         current = read_gold_table(spark, path, name)
-        years = touched.select("race_year").distinct()
-        in_years = current.join(years, current["race_year"].eqNullSafe(years["race_year"]), "left_semi")
-        kept = _restrict(in_years, touched, keep=False)
+        kept = _restrict(in_seasons(current, years), touched, keep=False)
         fresh = build(silver).select(*current.columns)
         staged = work_dir(spark, f"gold-{name}")
         kept.unionByName(fresh).write.mode("overwrite").parquet(staged)
         (spark.read.parquet(staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("race_year").parquet(path))
-    touched.unpersist()
 
 
 def refresh_gold_for_sessions(spark: SparkSession, base: str, cutoff: str = DEFAULT_CUTOFF,

@@ -29,6 +29,17 @@ def test_refresh_equals_full_gold(spark, sf01):
     check_against_sql(incremental.refresh_gold_for_sessions(spark, sf01), sf01, gold.DRIVER_PACE_SQL)
 
 
+def test_only_folders_of_touched_seasons_are_read(spark, tmp_path):
+    rows = [(2024, 1), (2025, 2), (None, 3)]
+    spark.createDataFrame(rows, "race_year int, n int").write.partitionBy("race_year").parquet(str(tmp_path / "t"))
+    table = spark.read.parquet(str(tmp_path / "t"))
+    for years, want in (([2024], {1}), ([None, 2025], {2, 3}), ([], set())):
+        found = incremental.in_seasons(table, years)
+        assert {r.n for r in found.collect()} == want
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert not years or "race_year" in plan.split("PartitionFilters: [")[1].split("]")[0]
+
+
 def test_end_to_end_rerun_leaves_gold_unchanged(spark, sf001):
     root = work_dir(spark, "e2e-test")
     first = pipeline.run_lap_timing_end_to_end(spark, sf001, "run_1", root)
