@@ -54,6 +54,15 @@ LEFT JOIN c o ON (o.race_year, o.race_round, o.session, o.driver, o.lap_number)
 """)
 
 
+def laps_by_stint(laps: DataFrame, stops: DataFrame) -> DataFrame:
+    """Counted laps with ``stint``, the number of the driver's stops before them."""
+    laps = laps.select(*DRIVER_KEY, F.col("lap_number").cast("long").alias("lap_number"), F.lit(0).alias("stop"), "lap_time_ms", "tire_compound")
+    # A stop follows the lap that it ends, so a lap's running total counts the stops before it.
+    events = laps.unionByName(stops.select(*DRIVER_KEY, F.col("in_lap").alias("lap_number"), F.lit(1).alias("stop")), allowMissingColumns=True)
+    events = ordered_scan(events, DRIVER_KEY, [F.col("lap_number"), F.col("stop")], F.floor(F.col("lap_number") / LAPS_PER_CHUNK), total="stop")
+    return events.where("stop = 0").select(*DRIVER_KEY, "lap_number", "lap_time_ms", "tire_compound", F.col("_run_total").alias("stint"))
+
+
 def race_strategies(silver: DataFrame, pit_stops: DataFrame) -> DataFrame:
     """Who ran which sequence of compounds in every race and sprint, and how fast.
 
@@ -61,12 +70,7 @@ def race_strategies(silver: DataFrame, pit_stops: DataFrame) -> DataFrame:
     compound is the most frequent one, UNKNOWN if no lap has any."""
     races = F.col("session").isin(*RACES)
     laps = counted_laps(silver.where(races & F.col("race_year").isNotNull() & F.col("race_round").isNotNull()))
-    laps = laps.select(*DRIVER_KEY, F.col("lap_number").cast("long").alias("lap_number"), F.lit(0).alias("stop"), "lap_time_ms", "tire_compound")
-    stops = distinct_stops(pit_stops.where(races)).select(*DRIVER_KEY, F.col("in_lap").alias("lap_number"), F.lit(1).alias("stop"))
-    # A stop follows the lap that it ends, so a lap's running total counts the stops before it.
-    events = laps.unionByName(stops, allowMissingColumns=True)
-    events = ordered_scan(events, DRIVER_KEY, [F.col("lap_number"), F.col("stop")], F.floor(F.col("lap_number") / LAPS_PER_CHUNK), total="stop")
-    by_compound = events.where("stop = 0").groupBy(*DRIVER_KEY, F.col("_run_total").alias("stint"), "tire_compound").agg(
+    by_compound = laps_by_stint(laps, distinct_stops(pit_stops.where(races))).groupBy(*DRIVER_KEY, "stint", "tire_compound").agg(
         F.count(F.lit(1)).alias("laps"), F.sum("lap_time_ms").alias("total_ms"))
     most = F.min(F.when(F.col("tire_compound").isNotNull(), F.struct((-F.col("laps")).alias("often"), F.col("tire_compound").alias("name"))))
     stints = by_compound.groupBy(*DRIVER_KEY, "stint").agg(F.coalesce(most["name"], F.lit("UNKNOWN")).alias("compound"), F.sum("laps").alias("laps"), F.sum("total_ms").alias("total_ms"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from pitwall.operators import approx, gold, laps, races, sessions, strategy
+from pitwall.operators import approx, gold, laps, race_plans, races, sessions, strategy
 from pitwall.plans.common import bronze_rows, materialize, silver_laps
 from pitwall.schemas import DRIVER_KEY
 
@@ -142,6 +142,11 @@ def race_strategies(spark: SparkSession, base: str) -> DataFrame:
     return strategy.race_strategies(_stored_silver(spark, base), read_table(spark, base, "pit_stops"))
 
 
+def best_race_strategy(spark: SparkSession, base: str) -> DataFrame:
+    """The fastest tire strategy for a race at each circuit, learned from past races."""
+    return race_plans.best_race_strategies(_stored_silver(spark, base), read_table(spark, base, "pit_stops"), read_table(spark, base, "race_sessions"))
+
+
 def race_results(spark: SparkSession, base: str) -> DataFrame:
     """Final classification of every race and sprint."""
     return races.race_results(silver_laps(spark, base))
