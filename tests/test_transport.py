@@ -75,3 +75,8 @@ def test_format_duration_edges(spark):
     got = [r[0] for r in df.select(format_duration_us("us")).collect()]
     assert got == ["00:01:26:8280", "00:00:00:0000", "00:01:00:0000", "01:00:00:0000", "100:00:00:0000", None,
                    "00:00:00:0000", "00:00:00:0002"]
+
+
+def test_durations_are_parsed_once(spark, sf001):
+    plan = jobs.duration_roundtrip_check(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RLIKE") == 1
