@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitwall.operators import gold
-from pitwall.operators.bronze import SUPERSEDED_SHARDS_SQL
+from pitwall.operators.bronze import SUPERSEDED_SHARDS_SQL, land_messages
 from pitwall.operators.quality import DataQualityError
 from pitwall.operators.silver import build_silver
 from pitwall.plans import incremental, layers, streams
@@ -136,3 +136,12 @@ def test_pruning_keeps_silver_whole(spark, sf01, tmp_path):
     bronze_store.write_batch(stage(left, "again").drop("session_dir", "driver_dir", "batch_id"), store, 1)
     assert bronze_store.compact(spark, store)
     assert bronze_store.read_store(spark, store).count() == 2 * kept
+
+
+def test_large_segments_have_several_files(spark, sf001, tmp_path):
+    messages = read_table(spark, sf001, "lap_messages")
+    n = messages.count()
+    topic = stage_topic(messages, str(tmp_path / "topic"), 2, rows_per_file=n // 8 + 1)
+    assert topic.segment_files == 4 and len(list((tmp_path / "topic").glob("*.parquet"))) > 4
+    done = ingest_bronze(spark, topic, str(tmp_path / "bronze"), str(tmp_path / "checkpoints"), max_per_trigger=1)
+    assert done.batches == 2 and bronze_store.read_store(spark, str(tmp_path / "bronze")).count() == n
