@@ -145,3 +145,11 @@ def test_large_segments_have_several_files(spark, sf001, tmp_path):
     assert topic.segment_files == 4 and len(list((tmp_path / "topic").glob("*.parquet"))) > 4
     done = ingest_bronze(spark, topic, str(tmp_path / "bronze"), str(tmp_path / "checkpoints"), max_per_trigger=1)
     assert done.batches == 2 and bronze_store.read_store(spark, str(tmp_path / "bronze")).count() == n
+
+
+def test_store_files_are_compressed(spark, sf001, tmp_path):
+    rows = land_messages(read_table(spark, sf001, "lap_messages"))
+    bronze_store.write_batch(rows, str(tmp_path / "bronze"), 0)
+    files = list((tmp_path / "bronze").glob("session_dir=*/**/part-*"))
+    assert files and all(f.name.endswith(".json.gz") for f in files)
+    assert bronze_store.read_store(spark, str(tmp_path / "bronze")).count() == rows.count()
