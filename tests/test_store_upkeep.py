@@ -153,3 +153,13 @@ def test_store_files_are_compressed(spark, sf001, tmp_path):
     files = list((tmp_path / "bronze").glob("session_dir=*/**/part-*"))
     assert files and all(f.name.endswith(".json.gz") for f in files)
     assert bronze_store.read_store(spark, str(tmp_path / "bronze")).count() == rows.count()
+
+
+def test_replaced_session_has_one_file_a_driver(spark, sf001, tmp_path):
+    rows = land_messages(read_table(spark, sf001, "lap_messages").repartition(6))
+    key = rows.first()["session_key"]
+    rows = rows.where(F.col("session_key") == key)
+    name = rows.select(bronze_store.dir_token(F.col("session_key"))).first()[0]
+    bronze_store.replace_session_dir(rows, str(tmp_path / "bronze"), name)
+    files = list((tmp_path / "bronze").glob("session_dir=*/**/part-*"))
+    assert len(files) == rows.select("driver_key").distinct().count()
