@@ -156,3 +156,21 @@ def test_board_is_right_between_batches(spark, sf001, tmp_path):
     want = laps.groupBy("race_year", "race_round", "session", "driver").agg(F.count_distinct("record_id"), F.max("lap_number"), F.min("lap_time_ms"), F.max("broker_time"))
     board = spark.read.parquet(str(tmp_path / "board/version=0")).select("race_year", "race_round", "session", "driver", "laps_seen", "last_lap_number", "best_lap_ms", "last_update")
     assert_same_rows([tuple(r) for r in board.collect()], [tuple(r) for r in want.collect()])
+
+
+def test_an_update_works_through_its_batch_once_and_writes_few_files(spark, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+
+    def key(n):
+        read.add(1)
+        return n
+
+    path = tmp_path / "table"
+    write = views._upsert_versions(str(path), ["k"])
+    for batch_id in range(2):
+        ids = spark.range(20 * batch_id, 20 * batch_id + 40, numPartitions=8)
+        write(ids.select(F.udf(key, "long")("id").alias("k"), F.lit(batch_id).alias("v")), batch_id)
+    assert read.value == 80
+    assert [len(list(path.glob(f"version={n}/*.parquet"))) for n in range(2)] == [1, 1]
+    rows = spark.read.parquet(f"{path}/version=1").collect()
+    assert sorted((r["k"], r["v"]) for r in rows) == [(k, int(k >= 20)) for k in range(60)]
