@@ -163,3 +163,18 @@ def test_replaced_session_has_one_file_a_driver(spark, sf001, tmp_path):
     bronze_store.replace_session_dir(rows, str(tmp_path / "bronze"), name)
     files = list((tmp_path / "bronze").glob("session_dir=*/**/part-*"))
     assert len(files) == rows.select("driver_key").distinct().count()
+
+
+def test_compaction_keeps_the_text_of_records(spark, sf001, tmp_path):
+    root = str(tmp_path / "bronze")
+    rows = land_messages(read_table(spark, sf001, "lap_messages"))
+    for n in range(2):
+        bronze_store.write_batch(rows, root, n)
+    # A field that the store does not know, made up for the test.
+    text = lambda frame: sorted(r.value for r in frame.collect())
+    extra = bronze_store._lines(spark, root).limit(1).withColumn("value", F.regexp_replace("value", "^.", '{"note":"x",')).withColumn("batch_id", F.lit(1))
+    stage(extra, "extra").write.mode("append").partitionBy(*bronze_store.PARTITIONS).text(root)
+    before = text(bronze_store._lines(spark, root))
+    assert bronze_store.compact(spark, root)
+    after = text(bronze_store._lines(spark, root).where("batch_id < 0"))
+    assert after == before and any('"note":"x"' in line for line in after)
