@@ -178,3 +178,11 @@ def test_compaction_keeps_the_text_of_records(spark, sf001, tmp_path):
     assert bronze_store.compact(spark, root)
     after = text(bronze_store._lines(spark, root).where("batch_id < 0"))
     assert after == before and any('"note":"x"' in line for line in after)
+
+
+def test_bronze_is_counted_while_silver_is_built(spark, sf001, tmp_path, monkeypatch):
+    reads, read = [], bronze_store.read_store
+    monkeypatch.setattr(bronze_store, "read_store", lambda *a: reads.append(a) or read(*a))
+    runs = backfill_by_season(spark, sf001, str(tmp_path / "root")).collect()
+    assert len(reads) == len(runs) > 1
+    assert max(r.bronze_rows for r in runs) == read(spark, PipelinePaths(str(tmp_path / "root")).bronze).count()
