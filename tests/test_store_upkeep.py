@@ -155,6 +155,27 @@ def test_store_files_are_compressed(spark, sf001, tmp_path):
     assert bronze_store.read_store(spark, str(tmp_path / "bronze")).count() == rows.count()
 
 
+def test_a_batch_makes_one_folder_for_each_shard(spark, sf001, tmp_path):
+    rows = land_messages(read_table(spark, sf001, "lap_messages"))
+    bronze_store.write_batch(rows, str(tmp_path / "bronze"), 0)
+    sessions, shards = (rows.select(*keys).distinct().count() for keys in (["session_key"], ["session_key", "driver_key"]))
+    folders = [f for f in (tmp_path / "bronze").glob("session_dir=*/**/*=*") if f.is_dir()]
+    assert len(folders) == shards + 2 * sessions
+
+
+def test_store_with_drivers_above_runs_stays_so(spark, sf001, tmp_path):
+    root = str(tmp_path / "bronze")
+    rows = land_messages(read_table(spark, sf001, "lap_messages"))
+    old = bronze_store.with_layout(rows, 0)
+    old.write.partitionBy("session_dir", "driver_dir", "run_id", "batch_id").json(root, compression="gzip")
+    bronze_store.write_batch(rows, root, 1)
+    key = old.first()
+    bronze_store.replace_session_dir(rows.where(F.col("session_key") == key["session_key"]), root, key["session_dir"])
+    count = 2 * rows.count() - rows.where(F.col("session_key") == key["session_key"]).count()
+    assert bronze_store.read_store(spark, root).count() == count
+    assert bronze_store.compact(spark, root) and bronze_store.read_store(spark, root).count() == count
+
+
 def test_replaced_session_has_one_file_a_driver(spark, sf001, tmp_path):
     rows = land_messages(read_table(spark, sf001, "lap_messages").repartition(6))
     key = rows.first()["session_key"]
